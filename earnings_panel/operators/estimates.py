@@ -49,6 +49,21 @@ def with_page_keys(pages: DataFrame) -> DataFrame:
     )
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a CPU-bound Python step at least one partition per core.
+
+    A large input already arrives in many file splits; a small one stored as
+    a single row group would otherwise be parsed by one task. Streaming
+    inputs are left as they come.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def parse_estimate_pages(
     pages: DataFrame,
     table_class: str = TABLE_CLASS,
@@ -63,7 +78,7 @@ def parse_estimate_pages(
         "html", F.when(F.col("status") == 200, F.col("html"))
     )
     key_fields = [f for f in source.schema.fields if f.name != "html"]
-    source = source.select(*[f.name for f in key_fields], "html")
+    source = spread_for_python(source.select(*[f.name for f in key_fields], "html"))
     schema = T.StructType(
         key_fields
         + [

@@ -1,9 +1,11 @@
 """Extraction of the few HTML blocks the jobs need, run inside Spark tasks.
 
 Stored pages are untidy (unclosed ``<p>`` and ``<br>``, listing markup inside
-scripts and comments), so no regex or XPath over the raw text is safe. The
-standard library's event parser is used instead: it treats script and style
-bodies as raw text and reports comments separately, and it decodes entities.
+scripts and comments), so no XPath and no single regex over the raw text is
+safe. A small tokenizer walks the page the way an HTML parser does: it skips
+comments, treats script and style bodies as raw text, reports start tags, end
+tags and text, and decodes entities in text. Two listeners pick out what the
+jobs need from that event stream.
 
 The parsing is a small per-page helper. Spark distributes it with
 ``mapInArrow`` over Arrow batches of ``(key columns..., html)``; everything
@@ -16,20 +18,72 @@ shipped to Python workers by value and need no installation there.
 
 from __future__ import annotations
 
+import html as _html
+import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pyarrow as pa
 
 _RAW_TEXT_TAGS = frozenset({"script", "style"})
 
+# A comment opener, or a start/end tag whose attributes may hold quoted '>'.
+_TOKEN = re.compile(r"""<!--|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+_RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _RAW_TEXT_TAGS}
+_CLASS_ATTR = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
-def _class_tokens(attrs: list[tuple[str, str | None]]) -> tuple[str, list[str]]:
-    for name, value in attrs:
-        if name == "class":
-            value = value or ""
-            return value, value.split()
-    return "", []
+
+class _EventListener:
+    """Receives the events of :func:`_walk`."""
+
+    def handle_starttag(self, tag: str, attrs: str) -> None: ...
+
+    def handle_endtag(self, tag: str) -> None: ...
+
+    def handle_data(self, data: str) -> None: ...
+
+
+def _walk(page: str, listener: _EventListener) -> None:
+    """Feed ``page`` to ``listener`` as start tags, end tags and decoded text."""
+    pos, size = 0, len(page)
+    while pos < size:
+        match = _TOKEN.search(page, pos)
+        if match is None:
+            listener.handle_data(_unescape(page[pos:]))
+            return
+        if match.start() > pos:
+            listener.handle_data(_unescape(page[pos:match.start()]))
+        if match.group(0) == "<!--":
+            end = page.find("-->", match.end())
+            pos = size if end < 0 else end + 3
+            continue
+        pos = match.end()
+        tag = match.group(2).lower()
+        if match.group(1):
+            listener.handle_endtag(tag)
+            continue
+        attrs = match.group(3)
+        listener.handle_starttag(tag, attrs)
+        if attrs.rstrip().endswith("/"):
+            listener.handle_endtag(tag)
+        elif tag in _RAW_TEXT_TAGS:
+            end = _RAW_END[tag].search(page, pos)
+            pos = size if end is None else end.end()
+            listener.handle_endtag(tag)
+
+
+def _unescape(text: str) -> str:
+    return _html.unescape(text) if "&" in text else text
+
+
+def _class_tokens(attrs: str) -> tuple[str, list[str]]:
+    """The class attribute's value and its whitespace-separated tokens."""
+    if "class" not in attrs.lower():
+        return "", []
+    match = _CLASS_ATTR.search(attrs)
+    if match is None:
+        return "", []
+    value = _unescape(next(g for g in match.groups() if g is not None))
+    return value, value.split()
 
 
 def _normalise(text: str) -> str:
@@ -37,11 +91,10 @@ def _normalise(text: str) -> str:
     return " ".join(text.split())
 
 
-class _ListingPageParser(HTMLParser):
+class _ListingPageParser(_EventListener):
     """Rows of the first ``div.linked-table`` and the first season title."""
 
     def __init__(self, row_classes: frozenset[str]) -> None:
-        super().__init__(convert_charrefs=True)
         self.row_classes = row_classes
         self.has_table = False
         self.season: str | None = None
@@ -133,11 +186,10 @@ class _ListingPageParser(HTMLParser):
             self._row = None
 
 
-class _EstimatePageParser(HTMLParser):
+class _EstimatePageParser(_EventListener):
     """Text of the first ``table.rel-chart-tbl`` and of the first breadcrumb."""
 
     def __init__(self, table_class: str, breadcrumb_class: str) -> None:
-        super().__init__(convert_charrefs=True)
         self.table_class = table_class
         self.breadcrumb_class = breadcrumb_class
         self.table_lines: list[str] | None = None
@@ -220,8 +272,7 @@ def parse_listing_page(html: str | None, row_classes: frozenset[str]) -> dict:
     if html is None:
         return {"has_table": None, "season": None, "rows": None}
     parser = _ListingPageParser(row_classes)
-    parser.feed(html)
-    parser.close()
+    _walk(html, parser)
     parser._close_row()
     rows = [
         {
@@ -241,8 +292,7 @@ def parse_estimate_page(html: str | None, table_class: str, breadcrumb_class: st
     if html is None:
         return {"table_text": None, "breadcrumb": None}
     parser = _EstimatePageParser(table_class, breadcrumb_class)
-    parser.feed(html)
-    parser.close()
+    _walk(html, parser)
     if parser.table_lines is not None and not parser._table_done:
         parser._close_row()
     table = None if parser.table_lines is None else "\n".join(parser.table_lines)

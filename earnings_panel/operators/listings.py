@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from earnings_panel.functions.quarters import fiscal_label_qidx
 from earnings_panel.functions.text import url_path
 from earnings_panel.operators import html_blocks
+from earnings_panel.operators.estimates import spread_for_python
 
 cloudpickle.register_pickle_by_value(html_blocks)
 
@@ -66,7 +67,9 @@ def parse_listing_pages(pages: DataFrame, opened_only: bool) -> DataFrame:
     """
     row_classes = frozenset({OPENED} if opened_only else {OPENED, CLOSED})
     keys = ["page_id", "url", "fetched_at", "status", "path", "kind", "sector", "industry"]
-    source = pages.select(*keys, F.when(F.col("status") == 200, F.col("html")).alias("html"))
+    source = spread_for_python(
+        pages.select(*keys, F.when(F.col("status") == 200, F.col("html")).alias("html"))
+    )
     key_fields = [f for f in source.schema.fields if f.name != "html"]
     schema = T.StructType(
         key_fields

@@ -47,12 +47,18 @@ def listing_request_table(outline_lines: DataFrame) -> DataFrame:
 
 
 def calendar_build(outline_lines: DataFrame, listing_pages: DataFrame, kind: str) -> CalendarBuild:
-    """Calendar rows, failing pages and good days for ``kind`` 'sector' or 'industry'."""
-    requests = listing_request_table(outline_lines)
+    """Calendar rows, failing pages and good days for ``kind`` 'sector' or 'industry'.
+
+    The request list and the parsed last fetches are each read by several
+    branches (day checks, quarantine, rows), so both are checkpointed once:
+    the pages are parsed a single time and a lost executor does not repeat
+    the parsing.
+    """
+    requests = listing_request_table(outline_lines).checkpoint()
     last = L.last_fetch_per_day(listing_pages, requests, kind)
     parsed = L.parse_listing_pages(last, opened_only=(kind == L.INDUSTRY)).withColumn(
         "snapshot_date", F.to_date("fetched_at")
-    )
+    ).checkpoint()
     days = L.snapshot_days(listing_pages)
     quarantine = L.day_quarantine(days, requests, parsed, kind)
     good = days.join(quarantine.select("snapshot_date"), "snapshot_date", "left_anti")
