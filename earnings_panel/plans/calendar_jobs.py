@@ -305,3 +305,41 @@ def history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "snapshot_date", "ticker", "page_rank", "metric", "anchor_qidx", "url"
     )
 
+
+
+# Reference SQL (DuckDB, input tables as views under their names), used by the tests.
+
+SECTOR_DIMENSION_SQL = """
+WITH l AS (SELECT DISTINCT line_no, regexp_replace(line, '\\s+$', '') AS name
+           FROM outline_lines WHERE file = 'sectors.txt')
+SELECT line_no, name, replace(lower(name), ' ', '-') AS slug FROM l WHERE name <> ''
+"""
+
+INDUSTRY_TAXONOMY_SQL = """
+WITH l AS (
+    SELECT DISTINCT line_no, regexp_replace(line, '\\s+$', '') AS text
+    FROM outline_lines WHERE file = 'industries.txt'
+), t AS (
+    SELECT line_no, text,
+           list_filter(regexp_split_to_array(text, '\\s+'), lambda x: x <> '') AS toks
+    FROM l
+), h AS (
+    SELECT *, CASE WHEN list_contains(toks, '»') THEN array_to_string(toks[1:len(toks) - 1], ' ') END AS header
+    FROM t
+), s AS (
+    SELECT *, last_value(header IGNORE NULLS) OVER (ORDER BY line_no
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sector_name
+    FROM h
+), w AS (
+    SELECT line_no,
+           list_filter(regexp_split_to_array(replace(replace(lower(sector_name), ',', ''), '.', ' dot'), '\\s+'),
+                       lambda x: x <> '') AS sector_toks,
+           list_filter(regexp_split_to_array(replace(replace(lower(text), ',', ''), '.', ' dot'), '\\s+'),
+                       lambda x: x <> '') AS industry_toks
+    FROM s WHERE header IS NULL AND len(toks) > 0 AND sector_name IS NOT NULL
+)
+SELECT array_to_string(sector_toks, '-') AS sector,
+       array_to_string(list_transform(industry_toks, lambda x: CASE WHEN x = '&' THEN 'and' ELSE x END), '-') AS industry,
+       line_no
+FROM w
+"""

@@ -174,3 +174,33 @@ def breadcrumb_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_sector_per_ticker(calendar: DataFrame) -> DataFrame:
     return C.one_row_per_ticker(calendar).select("ticker", "sector")
+
+
+# Reference SQL (DuckDB, input tables as views under their names), used by the tests.
+
+FETCH_HEALTH_SQL = """
+WITH f AS (
+    SELECT 'listing' AS kind, page_id, url, status, fetched_at, html IS NULL AS no_html FROM listing_pages
+    UNION ALL
+    SELECT 'estimate', page_id, url, status, fetched_at, html IS NULL FROM estimate_pages
+)
+SELECT kind, CAST(fetched_at AS DATE) AS fetch_date, status,
+       count(DISTINCT page_id)::BIGINT AS fetches,
+       count(DISTINCT CASE WHEN no_html THEN page_id END)::BIGINT AS null_html,
+       count(DISTINCT url)::BIGINT AS urls
+FROM f GROUP BY ALL
+"""
+
+LATEST_FETCH_PER_URL_SQL = """
+WITH d AS (SELECT DISTINCT page_id, url, fetched_at, status FROM estimate_pages),
+n AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM d),
+a AS (SELECT url, count(*)::BIGINT AS fetches, (count(*) FILTER (WHERE status = 200))::BIGINT AS ok_fetches,
+             min(fetched_at) AS first_fetched_at FROM d GROUP BY url)
+SELECT n.url, n.page_id, n.fetched_at, n.status, a.fetches, a.ok_fetches, a.first_fetched_at
+FROM n JOIN a USING (url) WHERE n.rn = 1
+"""
+
+DUPLICATE_FETCHES_SQL = """
+SELECT page_id, count(*)::BIGINT AS copies, min(url) AS url, min(fetched_at) AS fetched_at
+FROM estimate_pages GROUP BY page_id HAVING count(*) > 1
+"""
