@@ -99,7 +99,7 @@ def backfill_day(
         old = table.read() if version is not None else _empty_history(spark)
         merged = old.join(ok, "ticker", "left_anti").unionByName(
             build.history.join(ok, "ticker", "left_semi")
-        )
+        ).select(*H.HISTORY_COLUMNS)
         version = table.publish(merged)
     if counts["pending"]:
         ledger.append_ledger(

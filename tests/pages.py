@@ -59,3 +59,50 @@ OUTLINE = [
     ("industries.txt", 7, "Energy Supply »"),
     ("industries.txt", 8, "Coal, Gas"),
 ]
+
+
+CALENDAR_SCHEMA = (
+    "snapshot_date date, ticker string, fiscal_qidx int, report_date date, session string, "
+    "sector string, industry string"
+)
+SCENARIO_DAY = dt.date(2019, 1, 23)
+
+
+def metric_table(metric, quarters, rows):
+    labels = [fiscal_label(q) for q in quarters]
+    n = len(quarters)
+    full = [("You", ["-"] * n)] + rows + [("YoY Growth", ["1%"] * n)]
+    return estimate_html(metric, labels, full)
+
+
+def history_scenario(spark):
+    """A calendar of three tickers and their pages: XA loads, XB has a malformed page, TRUE has none."""
+    day = SCENARIO_DAY
+    calendar = spark.createDataFrame(
+        [
+            (day, "XA", 8075, day, "BMO", "energy-supply", None),
+            (day, "XA", 8075, day, "BMO", "raw-materials", None),
+            (day, "XB", 8075, day, "AMC", "energy-supply", None),
+            (day, "TRUE", 8075, day, "AMC", "energy-supply", None),
+        ],
+        CALENDAR_SCHEMA,
+    )
+    newest_eps = metric_table("EPS", [8063, 8064], [("Crowd", ["-", "1.10"]), ("High", ["1.2", "1.3"]),
+                                                    ("Actual", ["1.00", "-"])])
+    older_eps = metric_table("EPS", [8063, 8064], [("Crowd", ["9", "9"]), ("Actual", ["9", "9"])])
+    rank1_eps = metric_table("EPS", [8062, 8063], [("Crowd", ["0.90", "2.0"]), ("Actual", ["0.95", "1.05"])])
+    revenue = metric_table("Revenue", [8064], [("Crowd", ["1,204.5"]), ("Actual", ["1,211"])])
+    broken = metric_table("EPS", [8063, 8064], [("Buy Side", ["1", "2"])])
+    pages = [
+        (1, estimate_url("XA", 8069, "eps"), 200, at("2019-01-20"), older_eps),
+        (2, estimate_url("XA", 8069, "eps"), 200, at("2019-01-22"), newest_eps),
+        (2, estimate_url("XA", 8069, "eps"), 200, at("2019-01-22"), newest_eps),  # delivered twice
+        (3, estimate_url("XA", 8057, "eps"), 200, at("2019-01-21"), rank1_eps),
+        (4, estimate_url("XA", 8069, "revenue"), 200, at("2019-01-21"), revenue),
+        (5, estimate_url("XA", 8045, "eps"), 404, at("2019-01-21"), None),
+        (6, estimate_url("XB", 8069, "eps"), 200, at("2019-01-21"), broken),
+        (7, estimate_url("XB", 8069, "revenue"), 200, at("2019-01-21"), revenue),
+        (8, estimate_url("TRUE", 8069, "eps"), 404, at("2019-01-21"), None),
+        (9, estimate_url("ZZ", 8069, "eps"), 200, at("2019-01-21"), revenue),
+    ]
+    return calendar, spark.createDataFrame(pages, PAGE_SCHEMA)
