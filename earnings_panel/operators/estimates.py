@@ -224,12 +224,19 @@ def page_cells(first_only: bool) -> Column:
     return F.flatten(F.transform("body", row_cells))
 
 
+# Arrays built by the expressions above are exploded with outer generators
+# followed by a NULL filter. A plain generator makes the optimizer infer a
+# ``size(array) > 0`` predicate and push it below the projections, which
+# re-expands the array's whole construction (and, inside the per-cell
+# lambdas, the quarter and source arrays) for every row.
+
+
 def metric_rows(tables: DataFrame) -> DataFrame:
     """Rows of ``extract_metric_rows``: body rows of good tables, one row per bad table."""
     good = tables.where(F.col("table_text").isNotNull() & F.col("error").isNull()).select(
         "page_id", "ticker", F.col("table_metric").alias("metric"), "anchor_qidx",
-        F.posexplode("body").alias("_pos", "_row"), "quarters",
-    ).select(
+        F.posexplode_outer("body").alias("_pos", "_row"), "quarters",
+    ).where(F.col("_pos").isNotNull()).select(
         "page_id", "ticker", "metric", "anchor_qidx",
         (F.col("_pos") + 1).cast("int").alias("row_pos"),
         F.col("_row.label").alias("label"),
@@ -253,9 +260,9 @@ def qualified_sources(tables: DataFrame) -> DataFrame:
     good = tables.where(F.col("table_text").isNotNull() & F.col("error").isNull())
     return good.select(
         "page_id",
-        F.posexplode(F.arrays_zip(F.transform("body", lambda r: r["label"]).alias("label"),
-                                  F.col("sources").alias("source"))).alias("_pos", "_z"),
-    ).select(
+        F.posexplode_outer(F.arrays_zip(F.transform("body", lambda r: r["label"]).alias("label"),
+                                        F.col("sources").alias("source"))).alias("_pos", "_z"),
+    ).where(F.col("_pos").isNotNull()).select(
         "page_id",
         (F.col("_pos") + 1).cast("int").alias("row_pos"),
         F.col("_z.label").alias("label"),
@@ -268,8 +275,8 @@ def unpivot_cells(tables: DataFrame, first_only: bool = False) -> DataFrame:
     good = tables.where(F.col("table_text").isNotNull() & F.col("error").isNull())
     return good.select(
         "page_id", "ticker", F.col("table_metric").alias("metric"), "anchor_qidx",
-        F.inline(page_cells(first_only)),
-    ).select(
+        F.inline_outer(page_cells(first_only)),
+    ).where(F.col("row_pos").isNotNull()).select(
         "page_id", "ticker", "metric", "anchor_qidx", "row_pos", "col_pos", "source",
         "fiscal_qidx", parse_decimal(F.col("token")).alias("value"),
     )

@@ -13,9 +13,11 @@ For each calendar day D and ticker (its row of the smallest sector slug):
    put EPS and revenue side by side.
 
 Shuffles: one on ``url`` (newest fetch, with a per-task top-1 before the
-exchange so a URL fetched very often stays cheap), one on ``url`` for the
-request join, one on ``(snapshot_date, ticker)`` that serves both the outcome
-window and the final aggregation.
+exchange so a URL fetched very often stays cheap) and one on ``url`` for the
+request join; then the cells are unpivoted and pre-aggregated in the join's
+tasks, so the shuffle for the final EPS/revenue aggregation carries combined
+rows. Outcomes are a small aggregate per (day, ticker), and the history keeps
+only rows of OK tickers through a semi join against it.
 """
 
 from __future__ import annotations
@@ -74,18 +76,6 @@ def request_pages(requests: DataFrame, estimate_pages: DataFrame) -> DataFrame:
     return requests.join(page_info(newest), "url", "left")
 
 
-def with_outcome(pages: DataFrame) -> DataFrame:
-    """Per-request rows with the (day, ticker) counts that decide its outcome."""
-    ticker = Window.partitionBy("snapshot_date", "ticker")
-    usable = F.coalesce(F.col("usable"), F.lit(False))
-    malformed = F.coalesce(F.col("malformed"), F.lit(False))
-    return pages.withColumn(
-        "usable_pages", F.sum(usable.cast("int")).over(ticker).cast("int")
-    ).withColumn(
-        "rejected_pages", F.sum(malformed.cast("int")).over(ticker).cast("int")
-    )
-
-
 def outcomes(pages: DataFrame) -> DataFrame:
     """One outcome per (day, ticker): OK, or ERROR with a reason free of commas."""
     usable = F.coalesce(F.col("usable"), F.lit(False))
@@ -114,19 +104,31 @@ def outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def ok_cells(pages: DataFrame) -> DataFrame:
-    """Deduplicated-within-page cells of tickers whose pages all passed."""
-    judged = with_outcome(pages)
-    good = judged.where((F.col("rejected_pages") == 0) & (F.col("usable_pages") > 0))
-    return good.where(F.col("cells").isNotNull()).select(
+def request_cells(pages: DataFrame) -> DataFrame:
+    """Cells of every good page per request, one per (source, quarter) within a page.
+
+    The cells are unpivoted where the pages were joined to their requests, so
+    the aggregations downstream combine them map-side before any shuffle.
+    The outer generator keeps the optimizer from inferring a ``size(cells) > 0``
+    filter, which it would push below the join and expand into the array's
+    whole construction; pages without good cells give one all-NULL row that
+    is dropped right after.
+    """
+    return pages.select(
         "snapshot_date", "ticker", "q_shift", "page_rank", F.col("table_metric").alias("metric"),
-        F.inline("cells"),
-    ).select(
+        F.inline_outer("cells"),
+    ).where(F.col("row_pos").isNotNull()).select(
         "snapshot_date", "ticker", "q_shift", "page_rank", "metric", "row_pos", "col_pos",
         "source", "fiscal_qidx", parse_decimal(F.col("token")).alias("value"),
     )
 
 
+def only_ok(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """Rows of the (day, ticker) pairs whose outcome is OK."""
+    ok = judged.where(F.col("status") == "OK").select("snapshot_date", "ticker")
+    return rows.join(ok, ["snapshot_date", "ticker"], "left_semi")
+
+
 def dedupe_overlap(cells: DataFrame) -> DataFrame:
     """One cell per (day, ticker, metric, source, fiscal quarter): the newest page wins.
 
@@ -179,5 +181,7 @@ def history_build(
     pages = request_pages(requests, estimate_pages)
     if persist_pages:
         pages = pages.checkpoint()
-    cells = ok_cells(pages)
-    return HistoryBuild(requests, pages, outcomes(pages), cells, merge_metrics(cells))
+    judged = outcomes(pages)
+    cells = request_cells(pages)
+    history = only_ok(merge_metrics(cells), judged).select(*HISTORY_COLUMNS)
+    return HistoryBuild(requests, pages, judged, only_ok(cells, judged), history)
