@@ -192,36 +192,50 @@ def with_metric_table(blocks: DataFrame) -> DataFrame:
     )
 
 
-def page_cells(first_only: bool) -> Column:
-    """Array of ``(row_pos, col_pos, source, fiscal_qidx, token)`` of a good table.
+CELL_COLUMNS = ["row_pos", "col_pos", "source", "fiscal_qidx", "token"]
 
-    With ``first_only`` keep one cell per (source, quarter): the first column
-    holding the quarter and, in it, the upper row with the source.
-    """
-    n_quarters = F.size(F.col("quarters"))
-    columns = F.when(n_quarters > 0, F.sequence(F.lit(1), n_quarters)).otherwise(
-        F.array().cast("array<int>")
-    )
 
-    def row_cells(row: Column, ri: Column) -> Column:
-        cells = F.transform(
-            columns,
-            lambda c: F.struct(
-                (ri + 1).cast("int").alias("row_pos"),
-                c.cast("int").alias("col_pos"),
-                F.get(F.col("sources"), ri).alias("source"),
-                F.get(F.col("quarters"), c - 1).alias("fiscal_qidx"),
-                F.get(row["tokens"], c - 1).alias("token"),
-            ),
-        )
-        if first_only:
-            cells = F.filter(cells, lambda cell: F.get(F.col("first_col"), cell["col_pos"] - 1))
-            return F.when(F.get(F.col("first_row"), ri), cells).otherwise(
-                F.filter(cells, lambda cell: F.lit(False))
-            )
-        return cells
+def explode_cells(tables: DataFrame, keep: list[str], first_only: bool, keep_pages: bool = False) -> DataFrame:
+    """One row per (page, body row, column) of the good tables in ``tables``.
 
-    return F.flatten(F.transform("body", row_cells))
+    Columns: ``keep`` plus ``row_pos, col_pos, source, fiscal_qidx, token``;
+    the token is NULL past a short row's end. With ``first_only`` a page keeps
+    one cell per (source, quarter): the first column holding the quarter and,
+    in it, the upper row with the source. With ``keep_pages`` every other
+    input row (no table, malformed, or no cells) is kept once with NULL cell
+    columns, so page-level columns can travel on the same rows.
+
+    Rows and then columns are exploded with outer generators, which run as
+    generated code and, unlike plain generators, do not make the optimizer
+    infer a ``size(array) > 0`` predicate that it would push below the
+    projections that build the arrays.
+    """
+    good = F.col("table_text").isNotNull() & F.col("error").isNull()
+    arrays = ["quarters", "sources", "first_row", "first_col"]
+    rows = tables.select(
+        *keep, *arrays, F.posexplode_outer(F.when(good, F.col("body"))).alias("_r", "_row")
+    )
+    cells = rows.select(
+        *keep, *arrays, "_r", "_row",
+        F.posexplode_outer(F.when(F.col("_r").isNotNull(), F.col("quarters"))).alias("_c", "fiscal_qidx"),
+    )
+    wanted = F.col("_c").isNotNull()
+    if first_only:
+        wanted = wanted & F.get(F.col("first_row"), F.col("_r")) & F.get(F.col("first_col"), F.col("_c"))
+    is_cell = F.col("_c").isNotNull()
+    if keep_pages:
+        placeholder = ~is_cell & (F.col("_r").isNull() | (F.col("_r") == 0))
+        cells = cells.where(wanted | placeholder)
+    else:
+        cells = cells.where(wanted)
+    return cells.select(
+        *keep,
+        F.when(is_cell, F.col("_r") + 1).cast("int").alias("row_pos"),
+        F.when(is_cell, F.col("_c") + 1).cast("int").alias("col_pos"),
+        F.when(is_cell, F.get(F.col("sources"), F.col("_r"))).alias("source"),
+        F.when(is_cell, F.col("fiscal_qidx")).alias("fiscal_qidx"),
+        F.when(is_cell, F.get(F.col("_row.tokens"), F.col("_c"))).alias("token"),
+    )
 
 
 # Arrays built by the expressions above are exploded with outer generators
@@ -272,11 +286,12 @@ def qualified_sources(tables: DataFrame) -> DataFrame:
 
 def unpivot_cells(tables: DataFrame, first_only: bool = False) -> DataFrame:
     """One numeric cell per (page, row, column) of good tables; missing values stay."""
-    good = tables.where(F.col("table_text").isNotNull() & F.col("error").isNull())
-    return good.select(
-        "page_id", "ticker", F.col("table_metric").alias("metric"), "anchor_qidx",
-        F.inline_outer(page_cells(first_only)),
-    ).where(F.col("row_pos").isNotNull()).select(
+    cells = explode_cells(
+        tables.withColumn("metric", F.col("table_metric")),
+        ["page_id", "ticker", "metric", "anchor_qidx"],
+        first_only,
+    )
+    return cells.select(
         "page_id", "ticker", "metric", "anchor_qidx", "row_pos", "col_pos", "source",
         "fiscal_qidx", parse_decimal(F.col("token")).alias("value"),
     )

@@ -14,9 +14,9 @@ For each calendar day D and ticker (its row of the smallest sector slug):
 
 Shuffles: one on ``url`` (newest fetch, with a per-task top-1 before the
 exchange so a URL fetched very often stays cheap) and one on ``url`` for the
-request join; then the cells are unpivoted and pre-aggregated in the join's
-tasks, so the shuffle for the final EPS/revenue aggregation carries combined
-rows. Outcomes are a small aggregate per (day, ticker), and the history keeps
+request join; the cells are unpivoted right after parsing and pre-aggregated
+in the join's tasks, so the shuffle for the final EPS/revenue aggregation
+carries combined rows. Outcomes are a small aggregate per (day, ticker), and the history keeps
 only rows of OK tickers through a semi join against it.
 """
 
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnings_panel.functions.text import parse_decimal
@@ -50,20 +50,21 @@ class HistoryBuild:
 
 
 def page_info(pages: DataFrame) -> DataFrame:
-    """Parse fetches into one row per fetch with usability, error and deduplicated cells."""
+    """Parse fetches into rows of ``(url, usable, malformed, error, table_metric)`` and cells.
+
+    A good page gives one row per cell (one per source and quarter); any
+    other page gives one row with NULL cell columns. Carrying the page state
+    on the cell rows lets one join with the requests feed both the outcomes
+    and the history, so each page is parsed once.
+    """
     blocks = E.parse_estimate_pages(pages.select("page_id", "url", "fetched_at", "status", "html"))
     tables = E.with_metric_table(E.with_page_keys(blocks))
     usable = (F.col("status") == 200) & F.col("table_text").isNotNull()
-    return tables.select(
-        "url",
-        "page_id",
-        "fetched_at",
-        "status",
-        usable.alias("usable"),
-        (usable & F.col("error").isNotNull()).alias("malformed"),
-        "error",
-        F.col("table_metric").alias("table_metric"),
-        F.when(usable & F.col("error").isNull(), E.page_cells(first_only=True)).alias("cells"),
+    state = tables.withColumn("usable", usable).withColumn(
+        "malformed", usable & F.col("error").isNotNull()
+    )
+    return E.explode_cells(
+        state, ["url", "usable", "malformed", "error", "table_metric"], first_only=True, keep_pages=True
     )
 
 
@@ -77,7 +78,15 @@ def request_pages(requests: DataFrame, estimate_pages: DataFrame) -> DataFrame:
 
 
 def outcomes(pages: DataFrame) -> DataFrame:
-    """One outcome per (day, ticker): OK, or ERROR with a reason free of commas."""
+    """One outcome per (day, ticker): OK, or ERROR with a reason free of commas.
+
+    Good pages arrive as one row per cell; each page is counted on exactly
+    one row: its placeholder, or its cell in row 1, column 1 (always kept,
+    being the first of its source and of its quarter). Plain sums then
+    combine map-side.
+    """
+    one_per_page = F.col("row_pos").isNull() | ((F.col("row_pos") == 1) & (F.col("col_pos") == 1))
+    pages = pages.where(one_per_page)
     usable = F.coalesce(F.col("usable"), F.lit(False))
     malformed = F.coalesce(F.col("malformed"), F.lit(False))
     reason = F.when(
@@ -105,21 +114,10 @@ def outcomes(pages: DataFrame) -> DataFrame:
 
 
 def request_cells(pages: DataFrame) -> DataFrame:
-    """Cells of every good page per request, one per (source, quarter) within a page.
-
-    The cells are unpivoted where the pages were joined to their requests, so
-    the aggregations downstream combine them map-side before any shuffle.
-    The outer generator keeps the optimizer from inferring a ``size(cells) > 0``
-    filter, which it would push below the join and expand into the array's
-    whole construction; pages without good cells give one all-NULL row that
-    is dropped right after.
-    """
-    return pages.select(
+    """Cells of every good page per request, one per (source, quarter) within a page."""
+    return pages.where(F.col("row_pos").isNotNull()).select(
         "snapshot_date", "ticker", "q_shift", "page_rank", F.col("table_metric").alias("metric"),
-        F.inline_outer("cells"),
-    ).where(F.col("row_pos").isNotNull()).select(
-        "snapshot_date", "ticker", "q_shift", "page_rank", "metric", "row_pos", "col_pos",
-        "source", "fiscal_qidx", parse_decimal(F.col("token")).alias("value"),
+        "row_pos", "col_pos", "source", "fiscal_qidx", parse_decimal(F.col("token")).alias("value"),
     )
 
 
