@@ -211,20 +211,34 @@ def explode_cells(tables: DataFrame, keep: list[str], first_only: bool, keep_pag
     projections that build the arrays.
     """
     good = F.col("table_text").isNotNull() & F.col("error").isNull()
-    arrays = ["quarters", "sources", "first_row", "first_col"]
+    # Each generator's input is zipped per page (or per row), so that after
+    # exploding only struct fields are referenced. Referring to a page-level
+    # array built by a lambda would let the optimizer inline its construction
+    # into predicates evaluated once per exploded row.
+    row_items = F.arrays_zip(
+        F.col("body").alias("b"), F.col("sources").alias("s"), F.col("first_row").alias("k")
+    )
     rows = tables.select(
-        *keep, *arrays, F.posexplode_outer(F.when(good, F.col("body"))).alias("_r", "_row")
+        *keep,
+        F.arrays_zip(F.col("quarters").alias("q"), F.col("first_col").alias("f")).alias("_cols"),
+        F.posexplode_outer(F.when(good, row_items)).alias("_r", "_row"),
+    )
+    col_items = F.arrays_zip(
+        F.col("_cols.q").alias("q"), F.col("_cols.f").alias("f"), F.col("_row.b.tokens").alias("t")
     )
     cells = rows.select(
-        *keep, *arrays, "_r", "_row",
-        F.posexplode_outer(F.when(F.col("_r").isNotNull(), F.col("quarters"))).alias("_c", "fiscal_qidx"),
+        *keep,
+        "_r",
+        F.col("_row.s").alias("_source"),
+        F.col("_row.k").alias("_first_row"),
+        F.posexplode_outer(F.when(F.col("_r").isNotNull(), col_items)).alias("_c", "_cell"),
     )
-    wanted = F.col("_c").isNotNull()
+    is_cell = F.col("_c").isNotNull() & F.col("_cell.q").isNotNull()
+    wanted = is_cell
     if first_only:
-        wanted = wanted & F.get(F.col("first_row"), F.col("_r")) & F.get(F.col("first_col"), F.col("_c"))
-    is_cell = F.col("_c").isNotNull()
+        wanted = wanted & F.col("_first_row") & F.col("_cell.f")
     if keep_pages:
-        placeholder = ~is_cell & (F.col("_r").isNull() | (F.col("_r") == 0))
+        placeholder = F.col("_c").isNull() & (F.col("_r").isNull() | (F.col("_r") == 0))
         cells = cells.where(wanted | placeholder)
     else:
         cells = cells.where(wanted)
@@ -232,9 +246,9 @@ def explode_cells(tables: DataFrame, keep: list[str], first_only: bool, keep_pag
         *keep,
         F.when(is_cell, F.col("_r") + 1).cast("int").alias("row_pos"),
         F.when(is_cell, F.col("_c") + 1).cast("int").alias("col_pos"),
-        F.when(is_cell, F.get(F.col("sources"), F.col("_r"))).alias("source"),
-        F.when(is_cell, F.col("fiscal_qidx")).alias("fiscal_qidx"),
-        F.when(is_cell, F.get(F.col("_row.tokens"), F.col("_c"))).alias("token"),
+        F.when(is_cell, F.col("_source")).alias("source"),
+        F.when(is_cell, F.col("_cell.q")).alias("fiscal_qidx"),
+        F.when(is_cell, F.col("_cell.t")).alias("token"),
     )
 
 

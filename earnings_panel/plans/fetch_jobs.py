@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earnings_panel.functions.text import sector_slug, strip_ws, url_first_segment
+from earnings_panel.functions.text import parse_decimal, sector_slug, strip_ws, url_first_segment
 from earnings_panel.operators import estimates as E
 from earnings_panel.plans import calendar as C
 from earnings_panel.plans.calendar_jobs import industry_build, latest_calendar, sector_build
@@ -93,10 +93,9 @@ def counted_fetch_cells(estimate_pages: DataFrame) -> DataFrame:
     blocks = E.parse_estimate_pages(
         estimate_pages.select("page_id", "url", "fetched_at", "status", "html")
     ).dropDuplicates(["page_id"])
-    tables = E.with_metric_table(E.with_page_keys(blocks))
-    return E.unpivot_cells(tables, first_only=True).join(
-        tables.select("page_id", "url", "fetched_at"), "page_id"
-    )
+    tables = E.with_metric_table(E.with_page_keys(blocks)).withColumn("metric", F.col("table_metric"))
+    cells = E.explode_cells(tables, ["page_id", "url", "fetched_at", "ticker", "metric"], first_only=True)
+    return cells.withColumn("value", parse_decimal(F.col("token"))).drop("token")
 
 
 def estimate_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
