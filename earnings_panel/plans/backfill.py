@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from earnings_panel.operators import ledger_ops as LO
 from earnings_panel.plans import history as H
-from earnings_panel.plans.calendar import CALENDAR_COLUMNS
+from earnings_panel.plans.calendar import CALENDAR_COLUMNS, fiscal_shift, history_requests
 from earnings_panel.sources import ledger, snapshots
 from earnings_panel.sources.versioned import VersionedTable
 
@@ -75,7 +75,9 @@ def backfill_day(
     estimate_pages: DataFrame,
     day: dt.date,
     window_days: int = 3,
+    parsed_pages: DataFrame | None = None,
 ) -> BackfillReport:
+    """One backfill run for ``day``; ``parsed_pages`` may hold pages parsed once for all days."""
     calendar = snapshots.read_snapshot(spark, store.calendar_root, CALENDAR_STORE, day).select(
         *CALENDAR_COLUMNS
     )
@@ -85,6 +87,7 @@ def backfill_day(
         calendar.join(pending, ["snapshot_date", "ticker"], "left_semi"),
         estimate_pages,
         persist_pages=True,
+        parsed_pages=parsed_pages,
     )
     outcomes = build.outcomes.checkpoint()
     counts = outcomes.agg(
@@ -129,12 +132,23 @@ def backfill_until_done(
     day: dt.date,
     window_days: int = 3,
     max_rounds: int = 10,
+    parsed_pages: DataFrame | None = None,
 ) -> list[BackfillReport]:
     """Repeat backfill runs for one day until nothing is pending or a run loads nothing."""
     reports = []
     for _ in range(max_rounds):
-        report = backfill_day(spark, store, input_ledger, estimate_pages, day, window_days)
+        report = backfill_day(spark, store, input_ledger, estimate_pages, day, window_days, parsed_pages)
         reports.append(report)
         if report.pending == 0 or report.loaded == 0:
             break
     return reports
+
+
+def parse_pages_once(calendar: DataFrame, estimate_pages: DataFrame) -> DataFrame:
+    """Parse the newest fetch of every URL any calendar day may request, once.
+
+    Checkpointed, so the per-day runs and their rounds read parsed pages
+    instead of parsing again, and a lost executor does not repeat the work.
+    """
+    requests = history_requests(fiscal_shift(calendar))
+    return H.parsed_newest_pages(requests, estimate_pages).checkpoint()

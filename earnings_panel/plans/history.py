@@ -68,13 +68,24 @@ def page_info(pages: DataFrame) -> DataFrame:
     )
 
 
-def request_pages(requests: DataFrame, estimate_pages: DataFrame) -> DataFrame:
-    """Every request with the parsed newest fetch of its URL (NULLs when never fetched)."""
+def parsed_newest_pages(requests: DataFrame, estimate_pages: DataFrame) -> DataFrame:
+    """:func:`page_info` of the newest fetch of every URL that ``requests`` asks for."""
     wanted = requests.select("url").distinct()
     newest = E.newest_fetch_per_url(
         estimate_pages.select("page_id", "url", "fetched_at", "status", "html")
     ).join(wanted, "url", "left_semi")
-    return requests.join(page_info(newest), "url", "left")
+    return page_info(newest)
+
+
+def request_pages(requests: DataFrame, estimate_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Every request with the parsed newest fetch of its URL (NULLs when never fetched).
+
+    ``parsed`` may hold pages parsed earlier by :func:`parsed_newest_pages`
+    for a superset of these requests (pages do not change between runs).
+    """
+    if parsed is None:
+        parsed = parsed_newest_pages(requests, estimate_pages)
+    return requests.join(parsed, "url", "left")
 
 
 def outcomes(pages: DataFrame) -> DataFrame:
@@ -168,6 +179,7 @@ def history_build(
     estimate_pages: DataFrame,
     url_template: str = ESTIMATE_URL_TEMPLATE,
     persist_pages: bool = False,
+    parsed_pages: DataFrame | None = None,
 ) -> HistoryBuild:
     """All stages of the history build for every day of ``calendar``.
 
@@ -176,7 +188,7 @@ def history_build(
     consumers) read them once and a lost executor does not re-run parsing.
     """
     requests = history_requests(fiscal_shift(calendar), url_template)
-    pages = request_pages(requests, estimate_pages)
+    pages = request_pages(requests, estimate_pages, parsed_pages)
     if persist_pages:
         pages = pages.checkpoint()
     judged = outcomes(pages)
