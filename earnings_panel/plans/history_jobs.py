@@ -21,14 +21,22 @@ def _estimate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_build(spark: SparkSession, tables_dir: str, latest_only: bool = False,
-                  persist_pages: bool = False) -> H.HistoryBuild:
-    calendar = latest_calendar(spark, tables_dir) if latest_only else sector_calendar(spark, tables_dir)
+                  persist_pages: bool = False, calendar: DataFrame | None = None) -> H.HistoryBuild:
+    """History stages over the sector calendar (all good days, or the latest one)."""
+    if calendar is None:
+        calendar = latest_calendar(spark, tables_dir) if latest_only else sector_calendar(spark, tables_dir)
     return H.history_build(calendar, _estimate_pages(spark, tables_dir), persist_pages=persist_pages)
 
 
+def latest_history_with_calendar(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """History rows of the latest good snapshot day, and that day's calendar, from one build."""
+    calendar = latest_calendar(spark, tables_dir)
+    return history_build(spark, tables_dir, calendar=calendar).history, calendar
+
+
 def latest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows of the latest good snapshot day only."""
-    return history_build(spark, tables_dir, latest_only=True).history
+    return latest_history_with_calendar(spark, tables_dir)[0]
 
 
 # --- page extraction -----------------------------------------------------------------

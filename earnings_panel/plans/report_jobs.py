@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from earnings_panel.functions.quarters import qidx_label
 from earnings_panel.plans import calendar as C
-from earnings_panel.plans.calendar_jobs import latest_calendar
-from earnings_panel.plans.history_jobs import history_build, latest_history
+from earnings_panel.plans.history_jobs import history_build, latest_history, latest_history_with_calendar
 
 METRICS = ("eps", "revenue")
 WIDE_PANEL_TICKERS = ("QVRN", "TRUE", "NA")
@@ -79,9 +78,8 @@ def consensus_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest_surprise_with_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return surprise(latest_history(spark, tables_dir)).join(
-        ticker_sectors(latest_calendar(spark, tables_dir)), "ticker"
-    )
+    history, calendar = latest_history_with_calendar(spark, tables_dir)
+    return surprise(history).join(ticker_sectors(calendar), "ticker")
 
 
 def beat_rate_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,9 +131,8 @@ def estimate_outliers(spark: SparkSession, tables_dir: str, threshold: float = 0
 
 
 def sector_quarter_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = latest_history(spark, tables_dir).join(
-        ticker_sectors(latest_calendar(spark, tables_dir)), "ticker"
-    )
+    history, calendar = latest_history_with_calendar(spark, tables_dir)
+    history = history.join(ticker_sectors(calendar), "ticker")
     actual = F.when((F.col("source") == "Actual") & F.col("revenue").isNotNull(), F.col("revenue"))
     crowd = F.when((F.col("source") == "Crowd") & F.col("revenue").isNotNull(), F.col("revenue"))
     return history.groupBy("sector", "calendar_qidx").agg(
@@ -148,17 +145,20 @@ def sector_quarter_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_growth(history: DataFrame) -> DataFrame:
-    """Year-over-year growth of Actual revenue, as an equi-join on the quarter four steps back."""
+    """Year-over-year growth of Actual revenue on the calendar axis.
+
+    The year-ago value is read with a range frame exactly four quarters back
+    in each ticker's ordered quarters, so the history is scanned once (a self
+    join would build it twice). A ticker has one row per quarter, so its
+    window partition is bounded by its history depth.
+    """
     actual = history.where((F.col("source") == "Actual") & F.col("revenue").isNotNull()).select(
         "ticker", "calendar_qidx", "revenue"
     )
-    year_ago = actual.select(
-        "ticker",
-        (F.col("calendar_qidx") + F.lit(4)).cast("int").alias("calendar_qidx"),
-        F.col("revenue").alias("revenue_year_ago"),
-    )
-    return actual.join(year_ago, ["ticker", "calendar_qidx"]).where(
-        F.col("revenue_year_ago") != 0
+    year_back = Window.partitionBy("ticker").orderBy("calendar_qidx").rangeBetween(-4, -4)
+    with_prior = actual.withColumn("revenue_year_ago", F.first("revenue").over(year_back))
+    return with_prior.where(
+        F.col("revenue_year_ago").isNotNull() & (F.col("revenue_year_ago") != 0)
     ).withColumn("growth", F.col("revenue") / F.col("revenue_year_ago") - F.lit(1))
 
 
@@ -169,9 +169,8 @@ def revenue_growth_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_growth_sectors(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
-    growth = revenue_growth(latest_history(spark, tables_dir)).join(
-        ticker_sectors(latest_calendar(spark, tables_dir)), "ticker"
-    )
+    history, calendar = latest_history_with_calendar(spark, tables_dir)
+    growth = revenue_growth(history).join(ticker_sectors(calendar), "ticker")
     means = growth.groupBy("calendar_qidx", "sector").agg(
         F.avg("growth").alias("mean_growth"), F.count(F.lit(1)).alias("tickers")
     )
