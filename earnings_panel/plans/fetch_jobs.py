@@ -98,20 +98,20 @@ def counted_fetch_cells(estimate_pages: DataFrame) -> DataFrame:
     return cells.withColumn("value", parse_decimal(F.col("token"))).drop("token")
 
 
-def estimate_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How consensus values of one page URL change across its fetches.
-
-    Per (url, source, fiscal quarter), over fetches with a value, ordered by
-    (fetched_at, page_id): count, first and last value and the number of
-    neighbouring pairs that differ. To keep a URL that is refetched all day
-    from landing in one task, the sequence is cut into fetch-day chunks:
-    each chunk is summarised on its own (first, last, internal changes), and
-    the chunks are then chained in day order, adding one change wherever a
-    chunk starts with a value other than the previous chunk's last.
+def revisions(cells: DataFrame) -> DataFrame:
+    """How values of one page URL change across its fetches.
+
+    Input: cells with ``url, source, fiscal_qidx, ticker, metric, fetched_at,
+    page_id, value`` (non-NULL values). Per (url, source, fiscal quarter),
+    ordered by (fetched_at, page_id): the number of fetches, first and last
+    value and the number of neighbouring pairs that differ. To keep a URL
+    that is refetched all season from landing in one task, the sequence is
+    cut into fetch-day chunks: each chunk is summarised on its own (first,
+    last, internal changes), and the chunks are then chained in day order,
+    adding one change wherever a chunk starts with a value other than the
+    previous chunk's last.
     """
-    cells = counted_fetch_cells(_estimate_pages(spark, tables_dir)).where(
-        F.col("source").isin(*CONSENSUS_SOURCES) & F.col("value").isNotNull()
-    ).withColumn("fetch_date", F.to_date("fetched_at"))
+    cells = cells.withColumn("fetch_date", F.to_date("fetched_at"))
     key = ["url", "source", "fiscal_qidx"]
     within = Window.partitionBy(*key, "fetch_date").orderBy("fetched_at", "page_id")
     order = F.struct("fetched_at", "page_id")
@@ -129,17 +129,22 @@ def estimate_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     chained = chunks.withColumn(
         "_boundary", (F.lag("last_value").over(days) != F.col("first_value")).cast("int")
     )
-    summary = chained.groupBy(*key).agg(
+    return chained.groupBy(*key).agg(
         F.min("ticker").alias("ticker"),
         F.min("metric").alias("metric"),
         F.sum("fetches").cast("bigint").alias("fetches"),
         F.min_by("first_value", "fetch_date").alias("first_value"),
         F.max_by("last_value", "fetch_date").alias("last_value"),
         (F.sum("changes") + F.coalesce(F.sum("_boundary"), F.lit(0))).cast("bigint").alias("changes"),
+    ).select("url", "source", "fiscal_qidx", "ticker", "metric", "fetches", "first_value", "last_value", "changes")
+
+
+def estimate_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consensus (Crowd, Wall Street) values of each page URL seen in at least two counted fetches."""
+    cells = counted_fetch_cells(_estimate_pages(spark, tables_dir)).where(
+        F.col("source").isin(*CONSENSUS_SOURCES) & F.col("value").isNotNull()
     )
-    return summary.where(F.col("fetches") >= 2).select(
-        "url", "source", "fiscal_qidx", "ticker", "metric", "fetches", "first_value", "last_value", "changes"
-    )
+    return revisions(cells).where(F.col("fetches") >= 2)
 
 
 def top_revised_tickers(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
