@@ -132,9 +132,9 @@ def request_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def only_ok(rows: DataFrame, judged: DataFrame) -> DataFrame:
+def only_ok(rows: DataFrame, checked: DataFrame) -> DataFrame:
     """Rows of the (day, ticker) pairs whose outcome is OK."""
-    ok = judged.where(F.col("status") == "OK").select("snapshot_date", "ticker")
+    ok = checked.where(F.col("status") == "OK").select("snapshot_date", "ticker")
     return rows.join(ok, ["snapshot_date", "ticker"], "left_semi")
 
 
@@ -191,7 +191,7 @@ def history_build(
     pages = request_pages(requests, estimate_pages, parsed_pages)
     if persist_pages:
         pages = pages.checkpoint()
-    judged = outcomes(pages)
+    checked = outcomes(pages)
     cells = request_cells(pages)
-    history = only_ok(merge_metrics(cells), judged).select(*HISTORY_COLUMNS)
-    return HistoryBuild(requests, pages, judged, only_ok(cells, judged), history)
+    history = only_ok(merge_metrics(cells), checked).select(*HISTORY_COLUMNS)
+    return HistoryBuild(requests, pages, checked, only_ok(cells, checked), history)
