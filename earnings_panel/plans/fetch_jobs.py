@@ -75,17 +75,24 @@ def approx_tickers_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.
 
 
 def orphan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers with fetched estimate pages that no good calendar day lists.
+
+    Fetches are summarised per ticker first (map-side combine), so a ticker
+    fetched very often is reduced before any shuffle, and the anti join then
+    runs on one row per ticker.
+    """
     calendared = sector_build(spark, tables_dir).rows.select("ticker").unionByName(
         industry_build(spark, tables_dir).rows.select("ticker")
     ).distinct()
     pages = _estimate_pages(spark, tables_dir).select(
         url_first_segment(F.col("url")).alias("ticker"), "page_id", "fetched_at"
     )
-    return pages.join(calendared, "ticker", "left_anti").groupBy("ticker").agg(
+    per_ticker = pages.groupBy("ticker").agg(
         F.count_distinct("page_id").alias("fetches"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
+    return per_ticker.join(calendared, "ticker", "left_anti")
 
 
 def counted_fetch_cells(estimate_pages: DataFrame) -> DataFrame:
@@ -160,13 +167,17 @@ def top_revised_tickers(spark: SparkSession, tables_dir: str, top: int = 10) ->
 
 
 def breadcrumb_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar tickers whose newest estimate page breadcrumb names another sector.
+
+    Pages are parsed where they are read (no HTML is shuffled), the newest
+    fetch with a breadcrumb per ticker is kept with a per-task top-1 before
+    the exchange, and only that one row per ticker meets the calendar.
+    """
     calendar = latest_calendar(spark, tables_dir)
     sectors = calendar.groupBy("ticker").agg(F.array_sort(F.collect_set("sector")).alias("calendar_sectors"))
-    pages = _estimate_pages(spark, tables_dir).withColumn("ticker", url_first_segment(F.col("url")))
-    wanted = pages.join(sectors.select("ticker"), "ticker", "left_semi")
-    blocks = E.parse_estimate_pages(wanted.select("page_id", "url", "fetched_at", "status", "html"))
-    crumbs = blocks.where(F.col("breadcrumb").isNotNull()).withColumn(
-        "ticker", url_first_segment(F.col("url"))
+    pages = _estimate_pages(spark, tables_dir).select("page_id", "url", "fetched_at", "status", "html")
+    crumbs = E.parse_estimate_pages(pages).where(F.col("breadcrumb").isNotNull()).select(
+        url_first_segment(F.col("url")).alias("ticker"), "page_id", "fetched_at", "breadcrumb"
     )
     newest = Window.partitionBy("ticker").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     latest = crumbs.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
