@@ -16,11 +16,17 @@ from earnings_panel.sources.tables import table_path
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream a table stored either as one file ``{name}.parquet`` or as a folder of that name."""
+    path = table_path(tables_dir, name)
+    static = spark.read.parquet(path)
+    reader = spark.readStream.schema(static.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    in_folder = any(f.rstrip("/").startswith(path.rstrip("/") + "/") or f"/{name}.parquet/" in f
+                    for f in static.inputFiles())
+    if in_folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

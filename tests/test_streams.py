@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,12 +26,12 @@ def test_ledger_status_stream(spark, small_tables, work_dir):
 
 
 def test_refresh_stream(spark, small_tables, work_dir):
-    table, quarantine = R.run_refresh_stream(spark, small_tables, work_dir)
-    cells = rows(R.stream_cells(spark, table))
+    state, quarantine = R.run_refresh_stream(spark, small_tables, work_dir)
+    cells = rows(R.stream_cells(spark, state))
     batch = R.newest_cells(R.fetch_cells(R.parsed_fetches(read_table(spark, small_tables, "estimate_pages"))))
     assert cells == rows(batch) and cells
-    table_again, _ = R.run_refresh_stream(spark, small_tables, work_dir)
-    assert rows(R.stream_cells(spark, table_again)) == cells
+    state_again, _ = R.run_refresh_stream(spark, small_tables, work_dir)
+    assert rows(R.stream_cells(spark, state_again)) == cells
     assert spark.read.parquet(quarantine).count() >= 0
 
 
@@ -50,3 +52,21 @@ def test_newest_cell_wins_regardless_of_arrival(spark, late):
     ).withColumn("fetched_at", F.to_timestamp_ntz("fetched_at"))
     best = R.newest_cells(cells).collect()
     assert [(r.value, r.page_id) for r in best] == [(None, 3)]
+
+
+def test_refresh_stream_keeps_newest_fetch_when_an_older_one_arrives_later(spark, work_dir):
+    from tests.pages import PAGE_SCHEMA, at, estimate_url, metric_table
+
+    # Two deliveries of made-up fetches of one page: the newer one first, an older one later.
+    newer = metric_table("EPS", [8063], [("Crowd", ["-"])])
+    older = metric_table("EPS", [8063], [("Crowd", ["7"])])
+    pages = f"{work_dir}/tables/estimate_pages.parquet"
+    spark.createDataFrame([(2, estimate_url("XA", 8069, "eps"), 200, at("2019-01-22"), newer)],
+                          PAGE_SCHEMA).coalesce(1).write.parquet(pages)
+    spark.createDataFrame([(1, estimate_url("XA", 8069, "eps"), 200, at("2019-01-20"), older)],
+                          PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(pages)
+    state, _ = R.run_refresh_stream(spark, f"{work_dir}/tables", f"{work_dir}/run", max_files_per_trigger=1)
+    got = [(r.ticker, r.source, r.fiscal_qidx, r.value, r.page_id) for r in R.stream_cells(spark, state).collect()]
+    assert got == [("XA", "Crowd", 8063, None, 2)]
+    batches = [d for d in os.listdir(f"{work_dir}/run/quarantine") if d.startswith("batch=")]
+    assert len(batches) == 2
