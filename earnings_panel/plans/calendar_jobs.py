@@ -6,6 +6,7 @@ checkpoint folder and return what they stored, read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,7 +133,7 @@ def _build_and_store(spark: SparkSession, build: C.CalendarBuild, name: str) ->
     run_calendar(build, f"{root}/store", f"{root}/ledger")
     try:
         stored = snapshots.read_snapshots(spark, f"{root}/store", CALENDAR_SNAPSHOT)
-    except Exception:  # no good day at all: nothing was stored
+    except AnalysisException:  # no good day at all: nothing was stored
         return build.rows.select(*C.CALENDAR_COLUMNS).limit(0)
     return stored.select(*C.CALENDAR_COLUMNS)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Rows appended so far (an empty table if nothing was appended yet)."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception:  # the ledger folder does not exist before the first append
+    except AnalysisException:  # the ledger folder does not exist before the first append
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 

@@ -12,6 +12,7 @@ it; tickers that drop out of later days keep their last row.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def run_calendar_stream(spark: SparkSession, tables_dir: str, root: str) -> Data
     run_available(stream.writeStream.foreachBatch(publish), f"{root}/checkpoint")
     try:
         stored = snapshots.read_snapshots(spark, store, STORE)
-    except Exception:  # nothing published yet
+    except AnalysisException:  # nothing published yet
         return spark.createDataFrame(
             [], "snapshot_date date, ticker string, fiscal_qidx int, report_date date, session string, "
             "sector string",
