@@ -192,9 +192,6 @@ def with_metric_table(blocks: DataFrame) -> DataFrame:
     )
 
 
-CELL_COLUMNS = ["row_pos", "col_pos", "source", "fiscal_qidx", "token"]
-
-
 def explode_cells(tables: DataFrame, keep: list[str], first_only: bool, keep_pages: bool = False) -> DataFrame:
     """One row per (page, body row, column) of the good tables in ``tables``.
 

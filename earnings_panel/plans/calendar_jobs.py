@@ -114,11 +114,12 @@ def listing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- calendars -----------------------------------------------------------------------
 
 
-def run_calendar(build: C.CalendarBuild, store_root: str, ledger_path: str, logged_at_hour: int = 23) -> None:
+def run_calendar(build: C.CalendarBuild, store_root: str, ledger_path: str, logged_at_hour: int = 23) -> DataFrame:
     """Store every good day's calendar (replacing only those days) and log outcomes.
 
     The snapshot is published before the ledger rows are appended, so a run
-    stopped in between only repeats an idempotent overwrite.
+    stopped in between only repeats an idempotent overwrite. Returns the
+    per-day report of loaded and not-loaded tickers.
     """
     snapshots.write_snapshots(build.rows.select(*C.CALENDAR_COLUMNS), store_root, CALENDAR_SNAPSHOT)
     outcomes = C.ledger_outcomes(build)
@@ -126,6 +127,7 @@ def run_calendar(build: C.CalendarBuild, store_root: str, ledger_path: str, logg
         F.concat(F.col("snapshot_date").cast("string"), F.lit(f" {logged_at_hour:02d}:00:00"))
     )
     ledger.append_ledger(outcomes, ledger_path, logged_at)
+    return calendar_ledger_summary(build)
 
 
 def _build_and_store(spark: SparkSession, build: C.CalendarBuild, name: str) -> DataFrame:
@@ -147,15 +149,17 @@ def build_calendar_by_industry(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def calendar_ledger_summary(build: C.CalendarBuild) -> DataFrame:
-    """Per day: tickers loaded (good day) or not loaded (failed day), and duplicates."""
+    """Per day: distinct tickers loaded, calendar rows, and whether the day failed."""
     ok = build.rows.groupBy("snapshot_date").agg(
         F.count_distinct("ticker").alias("loaded"),
         F.count("ticker").alias("rows"),
     )
-    return build.days.join(ok, "snapshot_date", "left").select(
+    failed = build.quarantine.select("snapshot_date").distinct().withColumn("failed", F.lit(True))
+    return build.days.join(ok, "snapshot_date", "left").join(failed, "snapshot_date", "left").select(
         "snapshot_date",
         F.coalesce("loaded", F.lit(0)).alias("loaded"),
         F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("failed", F.lit(False)).alias("failed"),
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from earnings_panel.functions.text import parse_decimal, sector_slug, strip_ws, url_first_segment
 from earnings_panel.operators import estimates as E
-from earnings_panel.plans import calendar as C
 from earnings_panel.plans.calendar_jobs import industry_build, latest_calendar, sector_build
 from earnings_panel.sources.tables import ESTIMATE_PAGES, LISTING_PAGES, read_table
 
@@ -187,10 +186,6 @@ def breadcrumb_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("ticker", "page_sector", "calendar_sectors")
 
 
-def one_sector_per_ticker(calendar: DataFrame) -> DataFrame:
-    return C.one_row_per_ticker(calendar).select("ticker", "sector")
-
-
 # Reference SQL (DuckDB, input tables as views under their names), used by the tests.
 
 FETCH_HEALTH_SQL = """
