@@ -95,3 +95,25 @@ def test_shift_and_requests(spark, outline, pages):
     assert first.anchor_qidx == 8069
     assert first.url == "https://estimates.example/XA/fq2-2017?metric_name=eps&chart=table"
     assert sorted({r.anchor_qidx for r in requests}) == [8009, 8021, 8033, 8045, 8057, 8069]
+
+
+def test_calendar_run_stores_days_and_logs_outcomes(spark, outline, pages, work_dir):
+    from earnings_panel.plans.calendar_jobs import CALENDAR_SNAPSHOT, run_calendar
+    from earnings_panel.sources import snapshots
+    from earnings_panel.sources.ledger import read_ledger
+
+    build = C.calendar_build(outline, pages, "sector")
+    report = {r.snapshot_date.isoformat(): (r.loaded, r.rows, r.failed)
+              for r in run_calendar(build, f"{work_dir}/store", f"{work_dir}/ledger").collect()}
+    assert report == {D1: (4, 5, False), D2: (0, 0, True)}
+    stored = snapshots.read_snapshot(spark, f"{work_dir}/store", CALENDAR_SNAPSHOT, D1)
+    assert stored.count() == 5
+    with pytest.raises(snapshots.SnapshotNotFoundError):
+        snapshots.read_snapshot(spark, f"{work_dir}/store", CALENDAR_SNAPSHOT, D2)
+    ledger = read_ledger(spark, f"{work_dir}/ledger").collect()
+    ok = sorted(r.ticker for r in ledger if r.status == "OK")
+    assert ok == ["NA", "TRUE", "XA", "XB"]
+    errors = [r for r in ledger if r.status == "ERROR"]
+    assert len(errors) == 1 and errors[0].ticker == "" and errors[0].snapshot_date.isoformat() == D2
+    assert "," not in errors[0].description and errors[0].step == "tic_load"
+    assert all(r.logged_at == dt.datetime.fromisoformat(r.snapshot_date.isoformat() + " 23:00:00") for r in ledger)
