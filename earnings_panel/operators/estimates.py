@@ -151,19 +151,25 @@ def with_metric_table(blocks: DataFrame) -> DataFrame:
         .when(F.exists("body", lambda r: F.size(r["tokens"]) > n_quarters), F.lit(LONG_ROW_ERROR))
         .when(~F.exists("body", lambda r: F.size(r["tokens"]) == n_quarters), F.lit(NO_FULL_ROW_ERROR))
     )
-    row_labels = F.col("_labels")
+    def name_sources(labels: Column) -> Column:
+        # One left fold over the row labels: the first row and every label
+        # other than Mean/High/Low become the base; a statistic row is named
+        # after the base's initial, as in W_high.
+        start = F.struct(
+            F.array().cast("array<string>").alias("out"), F.lit(None).cast("string").alias("base")
+        )
 
-    def source_of(label: Column, i: Column) -> Column:
-        base = F.array_max(
-            F.filter(
-                F.sequence(F.lit(0), i),
-                lambda j: (j == 0) | ~F.get(row_labels, j).isin(*STATISTIC_LABELS),
+        def step(acc: Column, label: Column) -> Column:
+            statistic = (F.size(acc["out"]) > 0) & label.isin(*STATISTIC_LABELS)
+            source = F.when(
+                statistic, F.concat(F.substring(acc["base"], 1, 1), F.lit("_"), F.lower(label))
+            ).otherwise(label)
+            return F.struct(
+                F.concat(acc["out"], F.array(source)).alias("out"),
+                F.when(statistic, acc["base"]).otherwise(label).alias("base"),
             )
-        )
-        return F.when(
-            (i > 0) & label.isin(*STATISTIC_LABELS),
-            F.concat(F.substring(F.get(row_labels, base), 1, 1), F.lit("_"), F.lower(label)),
-        ).otherwise(label)
+
+        return F.aggregate(labels, start, step, lambda acc: acc["out"])
 
     with_table = F.col("table_text").isNotNull()
     return (
@@ -173,7 +179,7 @@ def with_metric_table(blocks: DataFrame) -> DataFrame:
         .withColumn("body", F.when(with_table, body))
         .withColumn("error", F.when(with_table, error))
         .withColumn("_labels", F.transform("body", lambda r: r["label"]))
-        .withColumn("sources", F.transform(row_labels, source_of))
+        .withColumn("sources", name_sources(F.col("_labels")))
         .withColumn(
             "first_row",
             F.transform(
