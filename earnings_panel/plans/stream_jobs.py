@@ -37,7 +37,8 @@ def daily_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The current history as known at ``as_of``: only fetches and calendar days before it."""
-    pages = read_table(spark, tables_dir, ESTIMATE_PAGES).where(F.col("fetched_at") < F.lit(as_of))
+    instant = F.to_timestamp_ntz(F.lit(as_of.isoformat(sep=" ")))  # wall-clock time, no zone applied
+    pages = read_table(spark, tables_dir, ESTIMATE_PAGES).where(F.col("fetched_at") < instant)
     cells = R.newest_cells(R.fetch_cells(R.parsed_fetches(pages)))
     calendar = sector_build(spark, tables_dir).rows.where(F.col("snapshot_date") < F.lit(as_of.date()))
     return R.current_history(cells, calendar)

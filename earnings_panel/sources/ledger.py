@@ -27,7 +27,8 @@ def ledger_rows(outcomes: DataFrame, logged_at: Column | dt.datetime) -> DataFra
 
     Commas in the description become semicolons, as in the original CSV ledger.
     """
-    at = logged_at if isinstance(logged_at, Column) else F.lit(logged_at)
+    # A wall-clock time is passed as text so that no time zone is applied to it.
+    at = logged_at if isinstance(logged_at, Column) else F.to_timestamp_ntz(F.lit(logged_at.isoformat(sep=" ")))
     return outcomes.select(
         at.cast("timestamp_ntz").alias("logged_at"),
         F.lit(LOGGER).alias("logger"),
