@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnings_panel.llm import language_id, line_runs, quality_rules, repeated_units, shingle_join, suffix_index
+from earnings_panel.llm import (
+    language_id,
+    latent_search,
+    license_scan,
+    line_runs,
+    page_text,
+    quality_rules,
+    repeated_units,
+    shingle_join,
+    source_mix,
+    suffix_index,
+)
 from earnings_panel.sources.tables import checkpoint_root, read_table
 
 
@@ -41,3 +52,23 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without byte strings that occur twice in the corpus."""
     return suffix_index.without_repeated_strings(documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extracted(read_table(spark, tables_dir, "pages"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The copies of documents drawn for a mixture with tempered source weights."""
+    return source_mix.mixture(documents(spark, tables_dir))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License statements found in every document."""
+    return license_scan.scanned(documents(spark, tables_dir))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, paraphrased ones included."""
+    return latent_search.benchmark_passages(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))

@@ -33,7 +33,6 @@ from earnings_panel.llm.components import component_labels
 from earnings_panel.llm.joins import with_bounded_side
 
 COUNTERS = 1 << 20
-COUNTER_BLOCK = 1 << 14
 
 
 def sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,36 +73,19 @@ def describe(batch: pa.RecordBatch, size: int) -> dict[str, object]:
     }
 
 
-def count_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """One task's n-gram counts by hash, in blocks."""
+def count_grams(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """One task's n-gram counts by hash."""
     counts = np.zeros(COUNTERS, dtype=np.int64)
     for batch in ta.chunks(batches):
         grams, _ = sets(batch.column("text"), size)
         counts += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    blocks = counts.astype(np.int32).reshape(-1, COUNTER_BLOCK)
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([x.tobytes() for x in blocks])], ["block", "counts"])
-
-
-def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-            found = np.frombuffer(counts, dtype=np.int32 if len(counts) == 4 * COUNTER_BLOCK else np.int64)
-            totals[block] = totals.get(block, 0) + found.astype(np.int64)
-    yield pa.RecordBatch.from_arrays([
-        pa.array(list(totals), pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())
-    ], ["block", "counts"])
+    yield counts
 
 
 def commonness(documents: DataFrame, size: int) -> np.ndarray:
     """For each hash value, the power of two of how many n-grams fall on it: a table of fixed size."""
-    schema = "block int, counts binary"
-    counted = documents.select("text").mapInArrow(functools.partial(count_batches, size=size), schema)
-    blocks = counted.repartition("block").mapInArrow(sum_blocks, schema).collect()
-    table = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK), dtype=np.int64)
-    for row in blocks:
-        table[row["block"]] = np.frombuffer(row["counts"], dtype=np.int64)
-    return np.log2(table.ravel() + 1).astype(np.uint8)
+    counts = ta.summed_table(documents, functools.partial(count_grams, size=size))
+    return np.log2(counts + 1).astype(np.uint8)
 
 
 def prefix_rows(batch: pa.RecordBatch, size: int, percent: int, common: np.ndarray) -> dict[str, object]:

@@ -151,3 +151,35 @@ def map_texts(
                 )
 
     return texts.mapInArrow(run, schema)
+
+
+TABLE_BLOCK = 1 << 15
+
+
+def summed_table(texts: DataFrame, body: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+    """The sum of one table of fixed size per task, added up in blocks by further tasks.
+
+    Only the final table reaches the driver, whatever the number of tasks.
+    """
+    schema = "block int, numbers binary"
+
+    def rows(tables: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(tables), pa.int32()), pa.array([x.astype(np.float32).tobytes() for x in tables.values()], pa.binary())],
+            ["block", "numbers"],
+        )
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in body(batches):
+            flat = table.ravel()
+            yield rows({k: flat[k * TABLE_BLOCK : (k + 1) * TABLE_BLOCK] for k in range(-(-len(flat) // TABLE_BLOCK))})
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, numbers in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                totals[block] = totals.get(block, 0.0) + np.frombuffer(numbers.as_buffer(), dtype=np.float32).astype(np.float64)
+        yield rows(totals)
+
+    found = texts.select("text").mapInArrow(parts, schema).repartition("block").mapInArrow(sums, schema).collect()
+    return np.concatenate([np.frombuffer(row["numbers"], dtype=np.float32) for row in sorted(found)]).astype(np.float64)
