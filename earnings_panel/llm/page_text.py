@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnings_panel.llm.joins import stored, with_bounded_side
+
 # Least share of the greatest possible entropy, and pages needed to judge a node by it.
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 8
@@ -149,7 +151,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][^:/]*://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    branches = unimportant_branches(pages).withColumnRenamed("host", "site")
-    return pages.join(branches, F.col("host") == F.col("site"), "left").select("page_id", "url", "html", "unimportant").mapInArrow(
+    branches = stored(unimportant_branches(pages).withColumnRenamed("host", "site"), "site-branches")
+    return pages.join(with_bounded_side(branches, F.size("unimportant")), F.col("host") == F.col("site"), "left").select("page_id", "url", "html", "unimportant").mapInArrow(
         text_rows, "page_id long, url string, text string, n_chars long"
     )
