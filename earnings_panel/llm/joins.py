@@ -1,10 +1,12 @@
-"""Joins of documents with facts about some of them, without moving the texts where that is safe."""
+"""Shared steps of jobs over documents: intermediate tables, and joins that don't move the texts where that is safe."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earnings_panel.sources.tables import new_work_dir
+
 # About 16 bytes each: the most that is sent to every executor.
 BROADCAST_CELLS = 2_000_000
 
@@ -18,3 +20,13 @@ def with_bounded_side(side: DataFrame, cells: Column | None = None, most: int =
     """
     total = side.agg(F.count("*") if cells is None else F.sum(cells)).first()[0] or 0
     return F.broadcast(side) if total <= most else side
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as a table in the shared folder and reads it back.
+
+    Cuts the lineage like a checkpoint, but compressed and by column.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

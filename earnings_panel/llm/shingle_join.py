@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 
 from earnings_panel.llm import text_arrays as ta
 from earnings_panel.llm.components import component_labels
-from earnings_panel.llm.joins import with_bounded_side
+from earnings_panel.llm.joins import stored, with_bounded_side
 
 COUNTERS = 1 << 20
+# 64-bit words of a set's signature.
+SIGNATURE = 8
 
 
 def sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +66,22 @@ def set_digests(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return ta.Rolling(grams)(edges[:-1], edges[1:])
 
 
+def signatures(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of a set's n-grams falls on them.
+
+    Two signatures differ in at most as many bits as the sets in n-grams.
+    """
+    rows, bits = len(edges) - 1, 64 * SIGNATURE
+    owner = np.repeat(np.arange(rows), np.diff(edges))
+    odd = np.bincount(owner * bits + (grams >> np.uint64(40)).astype(np.int64) % bits, minlength=rows * bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(rows, SIGNATURE)
+
+
 def describe(batch: pa.RecordBatch, size: int) -> dict[str, object]:
     grams, edges = sets(batch.column("text"), size)
-    count = np.diff(edges)
+    count, signs = np.diff(edges), signatures(grams, edges)
     return {
-        "doc_id": batch.column("doc_id"), "n_shingles": count,
+        "doc_id": batch.column("doc_id"), "n_shingles": count, **{f"sign{k}": signs[:, k] for k in range(SIGNATURE)},
         "node": pa.array(ta.signed(set_digests(grams, edges)), mask=count == 0),
     }
 
@@ -143,13 +156,21 @@ def can_link(a: str, b: str, percent: int) -> F.Column:
     return (100 + percent) * rest >= percent * (F.col(f"{a}size") + F.col(f"{b}size"))
 
 
+def differ_little(a: str, b: str, percent: int) -> F.Column:
+    """Whether the signatures leave room for the threshold."""
+    bits = sum((F.bit_count(F.col(f"{a}sign{k}").bitwiseXOR(F.col(f"{b}sign{k}"))) for k in range(SIGNATURE)), F.lit(0))
+    return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
+
+
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links can reach.
 
     ``size``: words in an n-gram. ``percent``: least similarity.
     """
     documents = documents.select("doc_id", "text")
-    nodes = ta.map_texts(documents, functools.partial(describe, size=size), "doc_id long, n_shingles long, node long").checkpoint()
+    signs = [f"sign{k}" for k in range(SIGNATURE)]
+    schema = "doc_id long, n_shingles long, node long, " + ", ".join(f"{name} long" for name in signs)
+    nodes = stored(ta.map_texts(documents, functools.partial(describe, size=size), schema), "shingle-sets")
     texts = {"documents": documents, "nodes": nodes.where("node is not null").select("doc_id", "node")}
 
     common = commonness(documents, size)
@@ -160,10 +181,10 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     leaders = entries.groupBy("gram").agg(
         F.min(F.struct("size", "node", "place")).alias("leader"), F.max(F.struct("size", "node", "place")).alias("last")
     ).where(F.col("leader.node") != F.col("last.node"))
-    lists = entries.join(leaders.select("gram", "leader"), "gram").distinct().select(
+    lists = stored(entries.join(leaders.select("gram", "leader"), "gram").distinct().select(
         "gram", "node", "size", "place",
         F.col("leader.node").alias("leader_node"), F.col("leader.size").alias("leader_size"), F.col("leader.place").alias("leader_place"),
-    ).checkpoint()
+    ), "shingle-lists")
 
     first = lists.where((F.col("node") != F.col("leader_node")) & can_link("", "leader_", percent))
     led = verified(first.select(F.col("node").alias("a"), F.col("leader_node").alias("b")).distinct(), texts, size, percent)
@@ -171,10 +192,12 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
 
     known = lists.select("gram", "node", "size", "place").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
     open_lists = known.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    known = known.join(open_lists.select("gram"), "gram", "left_semi").checkpoint()
-    other = known.select("gram", *[F.col(name).alias(f"other_{name}") for name in ("node", "size", "place", "label")])
+    signed_nodes = nodes.where("node is not null").select("node", *signs).dropDuplicates(["node"])
+    known = stored(known.join(open_lists.select("gram"), "gram", "left_semi").join(signed_nodes, "node"), "open-lists")
+    other = known.select("gram", *[F.col(name).alias(f"other_{name}") for name in ("node", "size", "place", "label", *signs)])
     across = known.join(other, "gram").where(
-        (F.col("label") != F.col("other_label")) & (F.col("node") < F.col("other_node")) & can_link("", "other_", percent)
+        (F.col("label") != F.col("other_label")) & (F.col("node") < F.col("other_node"))
+        & can_link("", "other_", percent) & differ_little("", "other_", percent)
     ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
     links = led.unionByName(verified(across, texts, size, percent))
     labels = component_labels(links)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnings_panel.llm import text_arrays as ta
-from earnings_panel.llm.joins import with_bounded_side
+from earnings_panel.llm.joins import stored, with_bounded_side
 from earnings_panel.sources.tables import new_work_dir
 
 MATCH_BYTES = 400
@@ -142,7 +142,8 @@ def repeated_starts(documents: DataFrame, match: int = MATCH_BYTES, batches: int
     index = SuffixLevels(spark)
     for number in range(batches):
         index.add(suffixes.where(F.col("batch") == number))
-    met = suffixes.drop("batch").join(index.repeated(), "fingerprint").checkpoint()
+    repeated = with_bounded_side(stored(index.repeated(), "repeated"))
+    met = stored(suffixes.drop("batch").join(repeated, "fingerprint"), "met-suffixes")
 
     kinds = met.groupBy("fingerprint", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("one")
@@ -156,7 +157,8 @@ def repeated_starts(documents: DataFrame, match: int = MATCH_BYTES, batches: int
         with_bounded_side(runs, F.size("runs")), F.col("doc_id") == F.col("run_doc")
     ).select("doc_id", "text", "runs")
     strings = ta.map_texts(texts, functools.partial(string_rows, match=match), "doc_id long, start long, digest long")
-    strings = strings.checkpoint()
+    # One exchange serves both the counts and the join with them.
+    strings = strings.repartition("digest")
     twice = strings.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     single = strings.join(twice, "digest", "left_semi").select("doc_id", F.col("start").alias("low"), F.col("start").alias("high"))
     return whole.select("doc_id", "low", "high").unionByName(single)
