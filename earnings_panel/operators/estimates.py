@@ -49,19 +49,18 @@ def with_page_keys(pages: DataFrame) -> DataFrame:
     )
 
 
+PARSE_PARTITIONS = "earningsPanel.parsePartitions"
+
+
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a CPU-bound Python step at least one partition per core.
+    """Deals pages out to as many tasks as the session setting ``earningsPanel.parsePartitions`` says.
 
-    A large input already arrives in many file splits; a small one stored as
-    a single row group would otherwise be parsed by one task. Streaming
-    inputs are left as they come.
+    Without the setting, pages are parsed in the tasks that read them and their
+    HTML is never shuffled. Set it only for inputs stored as one small file,
+    which would otherwise be parsed by one task.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
 
 
 def parse_estimate_pages(

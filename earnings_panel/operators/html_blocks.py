@@ -29,6 +29,8 @@ _RAW_TEXT_TAGS = frozenset({"script", "style"})
 # A comment opener, or a start/end tag whose attributes may hold quoted '>'.
 _TOKEN = re.compile(r"""<!--|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _RAW_TEXT_TAGS}
+# A final slash closes the tag unless it ends an unquoted attribute value, as in href=/XA/.
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*$""")
 _CLASS_ATTR = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
@@ -63,7 +65,7 @@ def _walk(page: str, listener: _EventListener) -> None:
             continue
         attrs = match.group(3)
         listener.handle_starttag(tag, attrs)
-        if attrs.rstrip().endswith("/"):
+        if _SELF_CLOSED.search(attrs):
             listener.handle_endtag(tag)
         elif tag in _RAW_TEXT_TAGS:
             end = _RAW_END[tag].search(page, pos)

@@ -238,7 +238,7 @@ def day_quarantine(days: DataFrame, requests: DataFrame, parsed_last: DataFrame,
         F.lit(None).cast("int").alias("status"),
         F.lit("missing").alias("reason"),
     )
-    bad = parsed_last.where((F.col("status") != 200) | ~F.col("has_table")).select(
+    bad = parsed_last.where((F.col("status") != 200) | ~F.coalesce("has_table", F.lit(False))).select(
         "snapshot_date",
         F.lit(kind).alias("kind"),
         "path",

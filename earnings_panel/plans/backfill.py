@@ -131,17 +131,15 @@ def backfill_until_done(
     estimate_pages: DataFrame,
     day: dt.date,
     window_days: int = 3,
-    max_rounds: int = 10,
     parsed_pages: DataFrame | None = None,
 ) -> list[BackfillReport]:
     """Repeat backfill runs for one day until nothing is pending or a run loads nothing."""
     reports = []
-    for _ in range(max_rounds):
+    while True:
         report = backfill_day(spark, store, input_ledger, estimate_pages, day, window_days, parsed_pages)
         reports.append(report)
         if report.pending == 0 or report.loaded == 0:
-            break
-    return reports
+            return reports
 
 
 def parse_pages_once(calendar: DataFrame, estimate_pages: DataFrame) -> DataFrame:

@@ -12,12 +12,10 @@ For each calendar day D and ticker (its row of the smallest sector slug):
 6. move fiscal quarters to the calendar axis with the ticker's shift and
    put EPS and revenue side by side.
 
-Shuffles: one on ``url`` (newest fetch, with a per-task top-1 before the
-exchange so a URL fetched very often stays cheap) and one on ``url`` for the
-request join; the cells are unpivoted right after parsing and pre-aggregated
-in the join's tasks, so the shuffle for the final EPS/revenue aggregation
-carries combined rows. Outcomes are a small aggregate per (day, ticker), and the history keeps
-only rows of OK tickers through a semi join against it.
+Pages are parsed once, in the tasks that read them, so HTML is never shuffled:
+the newest fetch is chosen among the extracted rows, and one row per page joins
+the requests. A ticker's pages (12 at most) are then gathered in one row, which
+gives both its outcome and, if that is OK, the cells of its history.
 """
 
 from __future__ import annotations
@@ -44,37 +42,25 @@ HISTORY_COLUMNS = [
 class HistoryBuild:
     requests: DataFrame
     request_pages: DataFrame
+    requested_outcomes: DataFrame
     outcomes: DataFrame
     cells: DataFrame
     history: DataFrame
 
 
-def page_info(pages: DataFrame) -> DataFrame:
-    """Parse fetches into rows of ``(url, usable, malformed, error, table_metric)`` and cells.
-
-    A good page gives one row per cell (one per source and quarter); any
-    other page gives one row with NULL cell columns. Carrying the page state
-    on the cell rows lets one join with the requests feed both the outcomes
-    and the history, so each page is parsed once.
-    """
-    blocks = E.parse_estimate_pages(pages.select("page_id", "url", "fetched_at", "status", "html"))
-    tables = E.with_metric_table(E.with_page_keys(blocks))
-    usable = (F.col("status") == 200) & F.col("table_text").isNotNull()
-    state = tables.withColumn("usable", usable).withColumn(
-        "malformed", usable & F.col("error").isNotNull()
-    )
-    return E.explode_cells(
-        state, ["url", "usable", "malformed", "error", "table_metric"], first_only=True, keep_pages=True
-    )
+TABLE_COLUMNS = ["table_text", "error", "table_metric", "quarters", "body", "sources", "first_row", "first_col"]
 
 
 def parsed_newest_pages(requests: DataFrame, estimate_pages: DataFrame) -> DataFrame:
-    """:func:`page_info` of the newest fetch of every URL that ``requests`` asks for."""
-    wanted = requests.select("url").distinct()
-    newest = E.newest_fetch_per_url(
-        estimate_pages.select("page_id", "url", "fetched_at", "status", "html")
-    ).join(wanted, "url", "left_semi")
-    return page_info(newest)
+    """The newest fetch of every URL that ``requests`` asks for, as ``(url, usable, malformed, error, table)``."""
+    blocks = E.parse_estimate_pages(estimate_pages.select("page_id", "url", "fetched_at", "status", "html"))
+    newest = E.newest_fetch_per_url(blocks).join(requests.select("url").distinct(), "url", "left_semi")
+    usable = (F.col("status") == 200) & F.col("table_text").isNotNull()
+    tables = E.with_metric_table(E.with_page_keys(newest))
+    return tables.select(
+        "url", "page_id", usable.alias("usable"), (usable & F.col("error").isNotNull()).alias("malformed"), "error",
+        F.struct(*TABLE_COLUMNS).alias("table"),
+    )
 
 
 def request_pages(requests: DataFrame, estimate_pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -88,16 +74,8 @@ def request_pages(requests: DataFrame, estimate_pages: DataFrame, parsed: DataFr
     return requests.join(parsed, "url", "left")
 
 
-def outcomes(pages: DataFrame) -> DataFrame:
-    """One outcome per (day, ticker): OK, or ERROR with a reason free of commas.
-
-    Good pages arrive as one row per cell; each page is counted on exactly
-    one row: its placeholder, or its cell in row 1, column 1 (always kept,
-    being the first of its source and of its quarter). Plain sums then
-    combine map-side.
-    """
-    one_per_page = F.col("row_pos").isNull() | ((F.col("row_pos") == 1) & (F.col("col_pos") == 1))
-    pages = pages.where(one_per_page)
+def ticker_pages(pages: DataFrame) -> DataFrame:
+    """One row per (day, ticker): its outcome, with a reason free of commas, and its good pages."""
     usable = F.coalesce(F.col("usable"), F.lit(False))
     malformed = F.coalesce(F.col("malformed"), F.lit(False))
     reason = F.when(
@@ -109,6 +87,7 @@ def outcomes(pages: DataFrame) -> DataFrame:
         F.sum(usable.cast("int")).cast("int").alias("usable_pages"),
         F.sum(malformed.cast("int")).cast("int").alias("rejected_pages"),
         F.array_sort(F.collect_set(reason)).alias("_reasons"),
+        F.collect_list(F.when(usable & ~malformed, F.struct("q_shift", "page_rank", "table"))).alias("pages"),
     )
     failed = (F.col("rejected_pages") > 0) | (F.col("usable_pages") == 0)
     description = F.when(F.col("rejected_pages") > 0, F.concat(
@@ -121,21 +100,36 @@ def outcomes(pages: DataFrame) -> DataFrame:
         "usable_pages",
         "rejected_pages",
         F.translate(description, ",", ";").alias("description"),
+        "pages",
     )
 
 
-def request_cells(pages: DataFrame) -> DataFrame:
-    """Cells of every good page per request, one per (source, quarter) within a page."""
-    return pages.where(F.col("row_pos").isNotNull()).select(
-        "snapshot_date", "ticker", "q_shift", "page_rank", F.col("table_metric").alias("metric"),
-        "row_pos", "col_pos", "source", "fiscal_qidx", parse_decimal(F.col("token")).alias("value"),
+def quarantined_pages(pages: DataFrame) -> DataFrame:
+    """The malformed pages among the requested ones, with their reason."""
+    return pages.where("malformed").select(
+        "snapshot_date", "ticker", "metric", "page_rank", "url", "page_id", F.col("error").alias("reason")
+    )
+
+
+def unreadable_tickers(shifts: DataFrame) -> DataFrame:
+    """ERROR outcomes of calendar tickers without a fiscal quarter, for which no page can be requested."""
+    return shifts.where(F.col("fiscal_qidx").isNull()).select(
+        "snapshot_date", "ticker", F.lit("ERROR").alias("status"),
+        F.lit(0).alias("usable_pages"), F.lit(0).alias("rejected_pages"),
+        F.lit("unreadable fiscal quarter").alias("description"),
     )
 
 
-def only_ok(rows: DataFrame, checked: DataFrame) -> DataFrame:
-    """Rows of the (day, ticker) pairs whose outcome is OK."""
-    ok = checked.where(F.col("status") == "OK").select("snapshot_date", "ticker")
-    return rows.join(ok, ["snapshot_date", "ticker"], "left_semi")
+def ticker_cells(tickers: DataFrame) -> DataFrame:
+    """Cells of every page of the OK tickers, one per (source, quarter) within a page."""
+    pages = tickers.where(F.col("status") == "OK").select(
+        "snapshot_date", "ticker", F.explode_outer("pages").alias("_page")
+    ).select("snapshot_date", "ticker", "_page.q_shift", "_page.page_rank", "_page.table.*")
+    cells = E.explode_cells(pages, ["snapshot_date", "ticker", "q_shift", "page_rank", "table_metric"], first_only=True)
+    return cells.select(
+        "snapshot_date", "ticker", "q_shift", "page_rank", F.col("table_metric").alias("metric"),
+        "row_pos", "col_pos", "source", "fiscal_qidx", parse_decimal(F.col("token")).alias("value"),
+    )
 
 
 def dedupe_overlap(cells: DataFrame) -> DataFrame:
@@ -187,11 +181,13 @@ def history_build(
     the shared checkpoint folder, so that outcomes and history (or several
     consumers) read them once and a lost executor does not re-run parsing.
     """
-    requests = history_requests(fiscal_shift(calendar), url_template)
+    shifts = fiscal_shift(calendar)
+    requests = history_requests(shifts, url_template)
     pages = request_pages(requests, estimate_pages, parsed_pages)
     if persist_pages:
         pages = pages.checkpoint()
-    checked = outcomes(pages)
-    cells = request_cells(pages)
-    history = only_ok(merge_metrics(cells), checked).select(*HISTORY_COLUMNS)
-    return HistoryBuild(requests, pages, checked, only_ok(cells, checked), history)
+    tickers = ticker_pages(pages)
+    requested = tickers.drop("pages")
+    cells = ticker_cells(tickers)
+    outcomes = requested.unionByName(unreadable_tickers(shifts))
+    return HistoryBuild(requests, pages, requested, outcomes, cells, merge_metrics(cells))

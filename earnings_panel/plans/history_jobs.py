@@ -70,7 +70,10 @@ def estimate_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history_build(spark, tables_dir).outcomes
+    """One outcome per requested ticker; the malformed pages go to a quarantine table with their reason."""
+    build = history_build(spark, tables_dir, persist_pages=True)
+    H.quarantined_pages(build.request_pages).write.parquet(new_work_dir(spark, "history-quarantine"))
+    return build.requested_outcomes
 
 
 def dedupe_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

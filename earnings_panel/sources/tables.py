@@ -27,6 +27,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """An input table. Also sets the folder for checkpoints, which most jobs need."""
+    checkpoint_root(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -42,3 +42,17 @@ def test_shift_moves_quarters(spark, build):
     shifted = H.history_build(calendar, build.request_pages.sparkSession.createDataFrame([], PAGE_SCHEMA))
     assert shifted.history.count() == 0
     assert [r.status for r in shifted.outcomes.collect()] == ["ERROR"]
+
+
+def test_pages_are_parsed_once_and_html_is_not_shuffled(build):
+    plan = build.history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("MapInArrow") == 1
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "html" in line]
+
+
+def test_quarantine_and_unreadable_quarter(spark, build):
+    assert [(r.ticker, bool(r.reason)) for r in H.quarantined_pages(build.request_pages).collect()] == [("XB", True)]
+    calendar = spark.createDataFrame([(DAY, "XQ", None, DAY, "BMO", "energy-supply", None)], CALENDAR_SCHEMA)
+    odd = H.history_build(calendar, spark.createDataFrame([], PAGE_SCHEMA))
+    assert [(r.ticker, r.status) for r in odd.outcomes.collect()] == [("XQ", "ERROR")]
+    assert odd.requested_outcomes.count() == 0
