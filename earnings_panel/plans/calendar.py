@@ -66,9 +66,9 @@ def calendar_build(outline_lines: DataFrame, listing_pages: DataFrame, kind: str
     return CalendarBuild(kind, requests, days, quarantine, good, rows)
 
 
-def one_row_per_ticker(calendar: DataFrame) -> DataFrame:
-    """Each ticker once per day: its row of the smallest (sector, industry)."""
-    first = Window.partitionBy("snapshot_date", "ticker").orderBy(
+def one_row_per_ticker(calendar: DataFrame, *more_keys: str) -> DataFrame:
+    """Each ticker once per day (and value of ``more_keys``): its row of the smallest (sector, industry)."""
+    first = Window.partitionBy("snapshot_date", "ticker", *more_keys).orderBy(
         F.col("sector").asc_nulls_last(), F.col("industry").asc_nulls_first()
     )
     return calendar.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
