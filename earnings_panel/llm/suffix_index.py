@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -172,16 +173,26 @@ def cut_spans(starts: dict[str, np.ndarray], match: int) -> list[tuple[int, int]
     return list(zip(low[new].tolist(), end[np.append(new[1:], len(low)) - 1].tolist(), strict=True))
 
 
-def cut_batch(batch: pa.RecordBatch, match: int) -> dict[str, object]:
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+def span_batches(batches: Iterator[pa.RecordBatch], match: int) -> Iterator[pa.RecordBatch]:
+    """Per document, the few spans that its many start positions cover."""
+    for batch in batches:
+        found = []
+        for starts in batch.column("starts"):
+            runs = {name: starts.values.field(name).to_numpy(zero_copy_only=False) for name in ("low", "high")}
+            found.append([{"start": begin, "end": end} for begin, end in cut_spans(runs, match)])
+        yield pa.RecordBatch.from_arrays([batch.column("span_doc"), pa.array(found, SPANS)], ["span_doc", "spans"])
+
+
+def cut_batch(batch: pa.RecordBatch) -> dict[str, object]:
     out: dict[str, list] = {name: [] for name in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "spans")}
-    starts = batch.column("starts")
+    given = batch.column("spans").to_pylist()
     raw, bounds = ta.text_bytes(batch.column("text"))
     for row in range(batch.num_rows):
         text = raw[bounds[row] : bounds[row + 1]]
-        spans = []
-        if starts[row].is_valid:
-            given = starts[row].values
-            spans = cut_spans({name: given.field(name).to_numpy(zero_copy_only=False) for name in ("low", "high")}, match)
+        spans = [(span["start"], span["end"]) for span in given[row] or ()]
         kept, done = hashlib.sha256(), 0
         for begin, end in spans:
             kept.update(text[done:begin])
@@ -192,19 +203,18 @@ def cut_batch(batch: pa.RecordBatch, match: int) -> dict[str, object]:
         out["n_spans"].append(len(spans))
         out["kept_sha256"].append(kept.hexdigest())
         out["spans"].append([{"start": begin, "end": end} for begin, end in spans])
-    return {"doc_id": batch.column("doc_id"), **out, "spans": pa.array(out["spans"], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))}
+    return {"doc_id": batch.column("doc_id"), **out, "spans": pa.array(out["spans"], SPANS)}
 
 
 def without_repeated_strings(documents: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     """Per document: its bytes, what was removed, a digest of what stays and the removed spans."""
-    starts = repeated_starts(documents, match).groupBy(F.col("doc_id").alias("start_doc")).agg(
+    starts = repeated_starts(documents, match).groupBy(F.col("doc_id").alias("span_doc")).agg(
         F.collect_list(F.struct("low", "high")).alias("starts")
-    ).checkpoint()
-    texts = documents.select("doc_id", "text").join(
-        with_bounded_side(starts, F.size("starts")), F.col("doc_id") == F.col("start_doc"), "left"
-    ).select("doc_id", "text", "starts")
-    schema = (
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
-        "spans array<struct<start:long,end:long>>"
     )
-    return ta.map_texts(texts, functools.partial(cut_batch, match=match), schema)
+    spans = "spans array<struct<start:long,end:long>>"
+    found = stored(starts.mapInArrow(functools.partial(span_batches, match=match), f"span_doc long, {spans}"), "repeated-spans")
+    texts = documents.select("doc_id", "text").join(
+        with_bounded_side(found, F.size("spans")), F.col("doc_id") == F.col("span_doc"), "left"
+    ).select("doc_id", "text", "spans")
+    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, {spans}"
+    return ta.map_texts(texts, cut_batch, schema)
