@@ -12,9 +12,10 @@ fingerprint order; two levels of equal rank are merged into one of the next
 rank, so a corpus has few levels and a suffix is rewritten a logarithmic number
 of times. Merging and scanning levels finds the fingerprints that occur twice.
 
-What shares a fingerprint is then decided exactly: anchors with equal full
-surroundings repeat as a whole, and for the others every string around the
-anchor is hashed on its own. All copies of a repeated string are removed, the
+What shares a fingerprint is then decided exactly, in ever smaller runs of start
+positions: runs with equal full surroundings repeat as a whole, runs that share
+no string with another are done, and the rest is cut into pieces of ``WIDTHS``
+positions, down to single strings. All copies of a repeated string are removed, the
 first included. Null and empty texts have no bytes; doc_id is taken as unique.
 """
 
@@ -37,6 +38,9 @@ MATCH_BYTES = 400
 GRAM = 8
 SPREAD = 200
 BATCHES = 4
+# Start positions in a piece of an undecided run, step by step.
+WIDTHS = (16, 1)
+RUN_SCHEMA = "doc_id long, low long, high long, at long, fingerprint long, around long"
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,14 +77,28 @@ def anchors(raw: np.ndarray, bounds: np.ndarray, match: int) -> tuple[np.ndarray
 def suffix_rows(batch: pa.RecordBatch, match: int) -> dict[str, object]:
     raw, bounds = ta.text_bytes(batch.column("text"))
     low, high, at, owner = anchors(raw, bounds, match)
+    return run_rows(batch, (raw, bounds), (low, high, at, owner), at, SPREAD, match)
+
+
+def run_rows(
+    batch: pa.RecordBatch, texts: tuple[np.ndarray, np.ndarray], runs: tuple[np.ndarray, ...], core: np.ndarray,
+    width: int, match: int,
+) -> dict[str, object]:
+    """Runs of at most ``width`` start positions with two hashes.
+
+    ``fingerprint`` covers what all strings of a full run share, from ``core``
+    on; ``around`` covers everything that the strings of this run touch.
+    """
+    raw, bounds = texts
+    low, high, at, owner = runs
     rolling = ta.Rolling(raw)
-    around = ta.mixed(rolling(low, high + match) + (at - low).astype(np.uint64)) if len(low) else rolling.back[:0]
     return {
         "doc_id": batch.column("doc_id").take(pa.array(owner)),
         "low": low - bounds[owner],
         "high": high - bounds[owner],
-        "fingerprint": ta.signed(rolling(at, at + match - SPREAD + 1)),
-        "around": ta.signed(around),
+        "at": at - bounds[owner],
+        "fingerprint": ta.signed(ta.mixed(rolling(core, core + match - width + 1) + (at - core).astype(np.uint64))),
+        "around": ta.signed(ta.mixed(rolling(low, high + match) + (at - low).astype(np.uint64))),
     }
 
 
@@ -111,58 +129,68 @@ class SuffixLevels:
 
     def repeated(self) -> DataFrame:
         """Fingerprints that occur more than once over all levels."""
-        return self.merged(list(self.levels.values())).where("n > 1").select("fingerprint")
+        levels = list(self.levels.values())
+        return (levels[0] if len(levels) == 1 else self.merged(levels)).where("n > 1").select("fingerprint")
 
 
-def string_rows(batch: pa.RecordBatch, match: int) -> dict[str, object]:
-    """A hash of every string that starts in one of the document's given runs."""
+def piece_rows(batch: pa.RecordBatch, match: int, width: int) -> dict[str, object]:
+    """The document's given runs, cut at every ``width`` positions before their anchors."""
     raw, bounds = ta.text_bytes(batch.column("text"))
     runs = batch.column("runs")
     owner = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy(zero_copy_only=False))
-    flat = runs.flatten()
-    low, high = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("low", "high"))
-    count = high - low + 1
-    start = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-    owner = np.repeat(owner, count)
-    at = bounds[owner] + start
-    return {
-        "doc_id": batch.column("doc_id").take(pa.array(owner)),
-        "start": start,
-        "digest": ta.signed(ta.Rolling(raw)(at, at + match)),
-    }
+    low, high, at = (
+        runs.flatten().field(name).to_numpy(zero_copy_only=False) + bounds[owner] for name in ("low", "high", "at")
+    )
+    nearest, farthest = (at - high) // width, (at - low) // width
+    count = farthest - nearest + 1
+    piece = np.repeat(nearest - np.cumsum(count) + count, count) + np.arange(count.sum())
+    low, high, at, owner = (np.repeat(values, count) for values in (low, high, at, owner))
+    core = at - piece * width
+    cut = np.maximum(low, core - width + 1), np.minimum(high, core), at, owner
+    return run_rows(batch, (raw, bounds), cut, core, width, match)
 
 
 def repeated_starts(documents: DataFrame, match: int = MATCH_BYTES, batches: int = BATCHES) -> DataFrame:
     """(doc_id, low, high): runs of positions where a repeated string starts."""
-    spark = documents.sparkSession
+    spark, documents = documents.sparkSession, documents.select("doc_id", "text")
     path = new_work_dir(spark, "suffixes")
-    schema = "doc_id long, low long, high long, fingerprint long, around long"
-    rows = ta.map_texts(documents.select("doc_id", "text"), functools.partial(suffix_rows, match=match), schema)
+    rows = ta.map_texts(documents, functools.partial(suffix_rows, match=match), RUN_SCHEMA)
     rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")).write.partitionBy("batch").parquet(path)
-    suffixes = spark.read.schema(f"{schema}, batch int").parquet(path)
+    suffixes = spark.read.schema(f"{RUN_SCHEMA}, batch int").parquet(path)
     index = SuffixLevels(spark)
     for number in range(batches):
         index.add(suffixes.where(F.col("batch") == number))
     repeated = with_bounded_side(stored(index.repeated(), "repeated"))
-    met = stored(suffixes.drop("batch").join(repeated, "fingerprint"), "met-suffixes")
-
-    kinds = met.groupBy("fingerprint", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("one")
+    runs = stored(suffixes.drop("batch").join(repeated, "fingerprint"), "met-suffixes")
+
+    found = []
+    for width in WIDTHS:
+        whole, undecided = decided(runs)
+        found.append(whole)
+        texts = documents.join(with_bounded_side(undecided, F.size("runs")), F.col("doc_id") == F.col("run_doc"))
+        pieces = functools.partial(piece_rows, match=match, width=width)
+        rows = ta.map_texts(texts.select("doc_id", "text", "runs"), pieces, RUN_SCHEMA)
+        runs = stored(rows if width > 1 else rows.drop("at", "around"), "run-pieces")
+    twice = runs.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
+    found.append(runs.join(with_bounded_side(stored(twice, "repeated")), "fingerprint", "left_semi"))
+    return functools.reduce(DataFrame.unionByName, [runs.select("doc_id", "low", "high") for runs in found])
+
+
+def decided(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs that repeat as a whole; and per document (run_doc, runs) those that may repeat in part.
+
+    Of runs with equal surroundings one is enough to find what others share
+    with them, so a group of copies is looked at once.
+    """
+    kinds = stored(runs.groupBy("fingerprint", "around").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high", "at")).alias("one")
+    ), "run-kinds")
+    copied = with_bounded_side(kinds.where("n > 1").select("fingerprint", "around"))
+    several = kinds.groupBy("fingerprint").agg(F.count("*").alias("kinds")).where("kinds > 1").select("fingerprint")
+    undecided = kinds.join(several, "fingerprint", "left_semi").groupBy(F.col("one.doc_id").alias("run_doc")).agg(
+        F.collect_list(F.struct("one.low", "one.high", "one.at")).alias("runs")
     )
-    whole = met.join(kinds.where("n > 1").select("fingerprint", "around"), ["fingerprint", "around"], "left_semi")
-    mixed = kinds.groupBy("fingerprint").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    runs = kinds.join(mixed, "fingerprint", "left_semi").groupBy(F.col("one.doc_id").alias("run_doc")).agg(
-        F.collect_list(F.struct("one.low", "one.high")).alias("runs")
-    ).checkpoint()
-    texts = documents.select("doc_id", "text").join(
-        with_bounded_side(runs, F.size("runs")), F.col("doc_id") == F.col("run_doc")
-    ).select("doc_id", "text", "runs")
-    strings = ta.map_texts(texts, functools.partial(string_rows, match=match), "doc_id long, start long, digest long")
-    # One exchange serves both the counts and the join with them.
-    strings = strings.repartition("digest")
-    twice = strings.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    single = strings.join(twice, "digest", "left_semi").select("doc_id", F.col("start").alias("low"), F.col("start").alias("high"))
-    return whole.select("doc_id", "low", "high").unionByName(single)
+    return runs.join(copied, ["fingerprint", "around"], "left_semi"), stored(undecided, "undecided-runs")
 
 
 def cut_spans(starts: dict[str, np.ndarray], match: int) -> list[tuple[int, int]]:
