@@ -8,8 +8,9 @@ pairs (or, in a join, whole stretches of a list) that can't reach the threshold
 are skipped.
 
 Answers are derived from those of similar sets: every set of an index list is
-first compared with the list's leader alone. Sets that link to it are in one
-group, and nothing needs to be known about pairs inside a group. Only pairs of
+first compared with the list's leader alone, and with one leader at a time.
+Sets that link to it are in one group, and nothing needs to be known about
+pairs inside a group. Only pairs of
 different groups are then compared, so a group of near copies costs a row per
 copy instead of one per pair, and no link between groups is lost.
 
@@ -35,6 +36,7 @@ from earnings_panel.llm.joins import stored, with_bounded_side
 COUNTERS = 1 << 20
 # 64-bit words of a set's signature.
 SIGNATURE = 8
+LEADER_ROUNDS = 2
 
 
 def sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,6 +164,26 @@ def differ_little(a: str, b: str, percent: int) -> F.Column:
     return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
 
 
+def leader_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links among the pairs (set, leader) that join all groups which the pairs can join.
+
+    In the first ``LEADER_ROUNDS`` rounds every set meets one leader, which joins most
+    copies; the last round takes all pairs that are still in different groups.
+    """
+    links = None
+    for _ in range(LEADER_ROUNDS):
+        one = pairs.groupBy("a").agg(F.min("b").alias("b")).checkpoint()
+        found = verified(one, texts, size, percent)
+        links = found if links is None else links.unionByName(found)
+        labels = component_labels(links)
+        ends = [labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")) for end in ("a", "b")]
+        pairs = stored(
+            pairs.join(one, ["a", "b"], "left_anti").join(ends[0], "a", "left").join(ends[1], "b", "left")
+            .where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).select("a", "b"), "leader-pairs",
+        )
+    return links.unionByName(verified(pairs, texts, size, percent))
+
+
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links can reach.
 
@@ -186,14 +208,24 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
         F.col("leader.node").alias("leader_node"), F.col("leader.size").alias("leader_size"), F.col("leader.place").alias("leader_place"),
     ), "shingle-lists")
 
-    first = lists.where((F.col("node") != F.col("leader_node")) & can_link("", "leader_", percent))
-    led = verified(first.select(F.col("node").alias("a"), F.col("leader_node").alias("b")).distinct(), texts, size, percent)
+    signed_nodes = stored(nodes.where("node is not null").select(
+        "node", F.col("n_shingles").alias("size"), *signs
+    ).dropDuplicates(["node"]), "signatures")
+    first = lists.where((F.col("node") != F.col("leader_node")) & can_link("", "leader_", percent)).select(
+        F.col("node").alias("a"), F.col("leader_node").alias("b")
+    ).distinct()
+    for end in ("a", "b"):
+        first = first.join(signed_nodes.select(
+            F.col("node").alias(end), *[F.col(name).alias(f"{end}_{name}") for name in ("size", *signs)]
+        ), end)
+    led = leader_links(
+        stored(first.where(differ_little("a_", "b_", percent)).select("a", "b"), "leader-pairs"), texts, size, percent
+    ).checkpoint()
     groups = component_labels(led)
 
     known = lists.select("gram", "node", "size", "place").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
     open_lists = known.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    signed_nodes = nodes.where("node is not null").select("node", *signs).dropDuplicates(["node"])
-    known = stored(known.join(open_lists.select("gram"), "gram", "left_semi").join(signed_nodes, "node"), "open-lists")
+    known = stored(known.join(open_lists.select("gram"), "gram", "left_semi").join(signed_nodes.drop("size"), "node"), "open-lists")
     other = known.select("gram", *[F.col(name).alias(f"other_{name}") for name in ("node", "size", "place", "label", *signs)])
     across = known.join(other, "gram").where(
         (F.col("label") != F.col("other_label")) & (F.col("node") < F.col("other_node"))
