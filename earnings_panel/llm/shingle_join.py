@@ -8,9 +8,8 @@ pairs (or, in a join, whole stretches of a list) that can't reach the threshold
 are skipped.
 
 Answers are derived from those of similar sets: every set of an index list is
-first compared with the list's leader alone, and with one leader at a time.
-Sets that link to it are in one group, and nothing needs to be known about
-pairs inside a group. Only pairs of
+first compared with the list's leader alone. Sets that link to it are in one
+group, and nothing needs to be known about pairs inside a group. Only pairs of
 different groups are then compared, so a group of near copies costs a row per
 copy instead of one per pair, and no link between groups is lost.
 
@@ -36,7 +35,6 @@ from earnings_panel.llm.joins import stored, with_bounded_side
 COUNTERS = 1 << 20
 # 64-bit words of a set's signature.
 SIGNATURE = 8
-LEADER_ROUNDS = 2
 
 
 def sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,35 +119,36 @@ def prefix_rows(batch: pa.RecordBatch, size: int, percent: int, common: np.ndarr
     }
 
 
-def set_rows(batch: pa.RecordBatch, size: int) -> dict[str, object]:
-    grams, edges = sets(batch.column("text"), size)
-    return {"node": batch.column("node"), "grams": [grams[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]}
-
-
-def linked_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs of sets that reach the threshold."""
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("a_grams"), batch.column("b_grams"), strict=True):
-            left, right = (np.frombuffer(side.as_buffer(), dtype=np.uint64) for side in (x, y))
-            at = np.minimum(np.searchsorted(right, left), len(right) - 1)
-            shared = int((right[at] == left).sum())
-            keep.append(100 * shared >= percent * (len(left) + len(right) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Of the candidate pairs (a, b), those whose sets are similar enough. ``texts``: node, doc_id, text."""
-    pairs = pairs.checkpoint()
-    needed = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    chosen = texts["nodes"].join(needed, "node").groupBy("node").agg(F.min("doc_id").alias("chosen_doc")).checkpoint()
-    found = texts["documents"].join(with_bounded_side(chosen), F.col("doc_id") == F.col("chosen_doc")).select("node", "text")
-    grams = ta.map_texts(found, functools.partial(set_rows, size=size), "node long, grams binary").dropDuplicates(["node"])
-    left = grams.select(F.col("node").alias("a"), F.col("grams").alias("a_grams"))
-    right = grams.select(F.col("node").alias("b"), F.col("grams").alias("b_grams"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(
-        functools.partial(linked_batches, percent=percent), "a long, b long"
-    ).checkpoint()
+def linked_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of texts whose sets reach the threshold. Neighbours often share their text b, which is split once."""
+    for batch in ta.chunks(batches, "a_text"):
+        _, first, which = np.unique(batch.column("b"), return_index=True, return_inverse=True)
+        left, left_edges = sets(batch.column("a_text"), size)
+        right, right_edges = sets(batch.column("b_text").take(pa.array(first)), size)
+        # A doc_id may have several texts; only those with the sets in question count.
+        keep = (ta.signed(set_digests(left, left_edges)) == np.asarray(batch.column("a"))) & (
+            ta.signed(set_digests(right, right_edges))[which] == np.asarray(batch.column("b"))
+        )
+        for row in np.flatnonzero(keep):
+            x = left[left_edges[row] : left_edges[row + 1]]
+            y = right[right_edges[which[row]] : right_edges[which[row] + 1]]
+            shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            keep[row] = 100 * shared >= percent * (len(x) + len(y) - shared)
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
+def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Of the candidate pairs (a, a_doc, b, b_doc), those whose sets are similar enough.
+
+    Texts travel instead of n-grams, as they compress and hashes don't.
+    """
+    pairs = stored(pairs, "shingle-pairs")
+    ends = stored(pairs.select("b_doc").distinct(), "shingle-leaders")
+    left = documents.join(with_bounded_side(pairs, F.lit(2)), F.col("doc_id") == F.col("a_doc")).select("a", "b", "b_doc", F.col("text").alias("a_text"))
+    right = documents.join(with_bounded_side(ends), F.col("doc_id") == F.col("b_doc")).select("b_doc", F.col("text").alias("b_text"))
+    return stored(left.join(right, "b_doc").select("a", "b", "a_text", "b_text").mapInArrow(
+        functools.partial(linked_batches, size=size, percent=percent), "a long, b long"
+    ), "shingle-links")
 
 
 def can_link(a: str, b: str, percent: int) -> F.Column:
@@ -164,37 +163,34 @@ def differ_little(a: str, b: str, percent: int) -> F.Column:
     return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
 
 
-def leader_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links among the pairs (set, leader) that join all groups which the pairs can join.
-
-    In the first ``LEADER_ROUNDS`` rounds every set meets one leader, which joins most
-    copies; the last round takes all pairs that are still in different groups.
-    """
-    links = None
-    for _ in range(LEADER_ROUNDS):
-        one = pairs.groupBy("a").agg(F.min("b").alias("b")).checkpoint()
-        found = verified(one, texts, size, percent)
-        links = found if links is None else links.unionByName(found)
-        labels = component_labels(links)
-        ends = [labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")) for end in ("a", "b")]
-        pairs = stored(
-            pairs.join(one, ["a", "b"], "left_anti").join(ends[0], "a", "left").join(ends[1], "b", "left")
-            .where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).select("a", "b"), "leader-pairs",
-        )
-    return links.unionByName(verified(pairs, texts, size, percent))
+def with_sets(pairs: DataFrame, sets_: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose signatures leave room for the threshold, with a document of each set."""
+    for end in ("a", "b"):
+        pairs = pairs.join(sets_.select(*[
+            F.col(name).alias(end if name == "node" else f"{end}_{name}") for name in sets_.columns
+        ]), end)
+    return pairs.where(differ_little("a_", "b_", percent)).select("a", "a_doc", "b", "b_doc")
 
 
-def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id that links can reach.
+def leader_links(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links among the pairs (set, leader) that join all groups which the pairs can join.
 
-    ``size``: words in an n-gram. ``percent``: least similarity.
+    Every set first meets one leader, which joins most copies. Of its other
+    leaders, those that follow the same one need no comparison.
     """
-    documents = documents.select("doc_id", "text")
-    signs = [f"sign{k}" for k in range(SIGNATURE)]
-    schema = "doc_id long, n_shingles long, node long, " + ", ".join(f"{name} long" for name in signs)
-    nodes = stored(ta.map_texts(documents, functools.partial(describe, size=size), schema), "shingle-sets")
-    texts = {"documents": documents, "nodes": nodes.where("node is not null").select("doc_id", "node")}
+    pairs = stored(pairs, "leader-pairs")
+    found = verified(
+        pairs.groupBy("a").agg(F.min(F.struct("b", "b_doc", "a_doc")).alias("one")).select("a", "one.a_doc", "one.b", "one.b_doc"),
+        documents, size, percent,
+    ).dropDuplicates(["a"])
+    for end in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("a").alias(end), F.col("b").alias(f"{end}_head")), end, "left")
+    rest = pairs.where(F.coalesce("a_head", "a") != F.coalesce("b_head", "b")).select("a", "a_doc", "b", "b_doc")
+    return found.unionByName(verified(rest, documents, size, percent))
 
+
+def index_lists(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """For each n-gram in several prefixes, its sets but for the first, which leads the list and stands beside each."""
     common = commonness(documents, size)
     entries = ta.map_texts(
         documents.select("text"), functools.partial(prefix_rows, size=size, percent=percent, common=common),
@@ -203,36 +199,59 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     leaders = entries.groupBy("gram").agg(
         F.min(F.struct("size", "node", "place")).alias("leader"), F.max(F.struct("size", "node", "place")).alias("last")
     ).where(F.col("leader.node") != F.col("last.node"))
-    lists = stored(entries.join(leaders.select("gram", "leader"), "gram").distinct().select(
-        "gram", "node", "size", "place",
-        F.col("leader.node").alias("leader_node"), F.col("leader.size").alias("leader_size"), F.col("leader.place").alias("leader_place"),
-    ), "shingle-lists")
-
-    signed_nodes = stored(nodes.where("node is not null").select(
-        "node", F.col("n_shingles").alias("size"), *signs
-    ).dropDuplicates(["node"]), "signatures")
-    first = lists.where((F.col("node") != F.col("leader_node")) & can_link("", "leader_", percent)).select(
-        F.col("node").alias("a"), F.col("leader_node").alias("b")
-    ).distinct()
-    for end in ("a", "b"):
-        first = first.join(signed_nodes.select(
-            F.col("node").alias(end), *[F.col(name).alias(f"{end}_{name}") for name in ("size", *signs)]
-        ), end)
-    led = leader_links(
-        stored(first.where(differ_little("a_", "b_", percent)).select("a", "b"), "leader-pairs"), texts, size, percent
-    ).checkpoint()
-    groups = component_labels(led)
-
-    known = lists.select("gram", "node", "size", "place").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    open_lists = known.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    known = stored(known.join(open_lists.select("gram"), "gram", "left_semi").join(signed_nodes.drop("size"), "node"), "open-lists")
-    other = known.select("gram", *[F.col(name).alias(f"other_{name}") for name in ("node", "size", "place", "label", *signs)])
-    across = known.join(other, "gram").where(
+    # A null-safe comparison adds no filter below the shuffle, so both readers of the entries share it.
+    return stored(
+        entries.join(leaders.select("gram", "leader"), "gram").where(~F.col("node").eqNullSafe(F.col("leader.node"))).distinct().select(
+            "gram", "node", "size", "place", *[F.col(f"leader.{name}").alias(f"leader_{name}") for name in ("node", "size", "place")]
+        ), "shingle-lists",
+    )
+
+
+def pairs_across(lists: DataFrame, met: DataFrame, groups: DataFrame, sets_: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of different groups that no leader has part in.
+
+    Only lists with two such sets, one of them outside its leader's group, can hold any.
+    """
+    for end in ("node", "leader_node"):
+        met = met.join(groups.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")), end, "left")
+    outside = met.where(
+        F.coalesce("node_label", "node") != F.coalesce("leader_node_label", "leader_node")
+    ).select("node", "leader_node")
+    several = lists.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    several = stored(lists.join(several.select("gram"), "gram", "left_semi"), "long-lists")
+    open_lists = several.join(outside, ["node", "leader_node"], "left_semi").select("gram").distinct()
+    known = several.join(open_lists, "gram", "left_semi").select("gram", "node", "place").join(groups, "node", "left").join(
+        sets_.drop("doc"), "node"
+    ).withColumn("label", F.coalesce("label", "node"))
+    known = stored(known, "open-lists")
+    other = known.select("gram", *[F.col(name).alias(f"other_{name}") for name in known.columns if name != "gram"])
+    return known.join(other, "gram").where(
         (F.col("label") != F.col("other_label")) & (F.col("node") < F.col("other_node"))
         & can_link("", "other_", percent) & differ_little("", "other_", percent)
     ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    links = led.unionByName(verified(across, texts, size, percent))
-    labels = component_labels(links)
+
+
+def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id that links can reach.
+
+    ``size``: words in an n-gram. ``percent``: least similarity.
+    """
+    documents = documents.select("doc_id", "text")
+    signs = [f"sign{k}" for k in range(SIGNATURE)]
+    schema = "doc_id long, n_shingles long, node long, " + ", ".join(f"{name} long" for name in signs)
+    nodes = stored(ta.map_texts(documents, functools.partial(describe, size=size), schema), "shingle-sets")
+    sets_ = stored(nodes.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc"), F.max("n_shingles").alias("size"), *[F.max(name).alias(name) for name in signs]
+    ), "distinct-sets")
+
+    lists = index_lists(documents, size, percent)
+    met = stored(
+        lists.groupBy("node", "leader_node").agg(F.max(can_link("", "leader_", percent)).alias("can_link")), "met-leaders"
+    )
+    near = met.where("can_link").select(F.col("node").alias("a"), F.col("leader_node").alias("b"))
+    led = leader_links(with_sets(near, sets_, percent), documents, size, percent)
+    across = pairs_across(lists, met, component_labels(led), sets_, percent)
+    labels = component_labels(led.unionByName(verified(with_sets(across, sets_, percent), documents, size, percent)))
 
     named = nodes.join(labels, "node", "left").select("doc_id", "n_shingles", F.coalesce("label", "node").alias("label"))
     smallest = named.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
