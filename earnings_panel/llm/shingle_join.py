@@ -157,10 +157,13 @@ def can_link(a: str, b: str, percent: int) -> F.Column:
     return (100 + percent) * rest >= percent * (F.col(f"{a}size") + F.col(f"{b}size"))
 
 
+def differing_bits(a: str, b: str) -> F.Column:
+    return sum((F.bit_count(F.col(f"{a}sign{k}").bitwiseXOR(F.col(f"{b}sign{k}"))) for k in range(SIGNATURE)), F.lit(0))
+
+
 def differ_little(a: str, b: str, percent: int) -> F.Column:
     """Whether the signatures leave room for the threshold."""
-    bits = sum((F.bit_count(F.col(f"{a}sign{k}").bitwiseXOR(F.col(f"{b}sign{k}"))) for k in range(SIGNATURE)), F.lit(0))
-    return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
+    return (100 + percent) * differing_bits(a, b) <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
 
 
 def with_sets(pairs: DataFrame, sets_: DataFrame, percent: int) -> DataFrame:
@@ -208,7 +211,7 @@ def index_lists(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def pairs_across(lists: DataFrame, met: DataFrame, groups: DataFrame, sets_: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of different groups that no leader has part in.
+    """Candidate pairs of different groups that no leader has part in, and how far apart they seem.
 
     Only lists with two such sets, one of them outside its leader's group, can hold any.
     """
@@ -221,14 +224,38 @@ def pairs_across(lists: DataFrame, met: DataFrame, groups: DataFrame, sets_: Dat
     several = stored(lists.join(several.select("gram"), "gram", "left_semi"), "long-lists")
     open_lists = several.join(outside, ["node", "leader_node"], "left_semi").select("gram").distinct()
     known = several.join(open_lists, "gram", "left_semi").select("gram", "node", "place").join(groups, "node", "left").join(
-        sets_.drop("doc"), "node"
+        sets_, "node"
     ).withColumn("label", F.coalesce("label", "node"))
     known = stored(known, "open-lists")
     other = known.select("gram", *[F.col(name).alias(f"other_{name}") for name in known.columns if name != "gram"])
     return known.join(other, "gram").where(
         (F.col("label") != F.col("other_label")) & (F.col("node") < F.col("other_node"))
         & can_link("", "other_", percent) & differ_little("", "other_", percent)
-    ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    ).select(
+        F.col("node").alias("a"), F.col("doc").alias("a_doc"), F.col("other_node").alias("b"), F.col("other_doc").alias("b_doc"),
+        F.least("label", "other_label").alias("low"), F.greatest("label", "other_label").alias("high"),
+        (differing_bits("", "other_") / (F.col("size") + F.col("other_size"))).alias("apart"),
+    ).distinct()
+
+
+def links_across(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that join all groups which the pairs can join.
+
+    Every set is first compared with the one that seems closest to it, which
+    joins most groups. Only pairs of sets that are still apart follow.
+    """
+    pairs = stored(pairs, "pairs-across")
+    ends = ["a", "a_doc", "b", "b_doc"]
+    closest = stored(pairs.groupBy("a").agg(F.min(F.struct("apart", "a_doc", "b", "b_doc", "low", "high")).alias("pair")).select(
+        "a", *[f"pair.{name}" for name in ("a_doc", "b", "b_doc", "low", "high")]
+    ), "closest-pairs")
+    found = verified(closest.select(*ends), documents, size, percent)
+    joined = component_labels(closest.join(found, ["a", "b"], "left_semi").select(F.col("low").alias("a"), F.col("high").alias("b")))
+    rest = pairs.join(closest, ["a", "b"], "left_anti")
+    for end in ("low", "high"):
+        rest = rest.join(joined.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")), end, "left")
+    rest = rest.where(F.coalesce("low_label", "low") != F.coalesce("high_label", "high")).select(*ends)
+    return found.unionByName(verified(rest, documents, size, percent))
 
 
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -251,7 +278,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     near = met.where("can_link").select(F.col("node").alias("a"), F.col("leader_node").alias("b"))
     led = leader_links(with_sets(near, sets_, percent), documents, size, percent)
     across = pairs_across(lists, met, component_labels(led), sets_, percent)
-    labels = component_labels(led.unionByName(verified(with_sets(across, sets_, percent), documents, size, percent)))
+    labels = component_labels(led.unionByName(links_across(across, documents, size, percent)))
 
     named = nodes.join(labels, "node", "left").select("doc_id", "n_shingles", F.coalesce("label", "node").alias("label"))
     smallest = named.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
