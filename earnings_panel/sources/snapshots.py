@@ -31,10 +31,11 @@ def write_snapshots(df: DataFrame, root: str, name: str, fmt: str = "parquet") -
 
     Dynamic partition overwrite touches only the partitions that receive rows,
     so dates absent from ``df`` keep their data. Rows are clustered by date
-    before the write so that each date is written by few tasks.
+    before the write so that each date gives few files; adaptive execution
+    splits a large date over several tasks.
     """
     (
-        df.repartition("snapshot_date")
+        df.hint("rebalance", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
