@@ -27,6 +27,8 @@ class Units(NamedTuple):
     owner: np.ndarray
     words: np.ndarray
     hashes: np.ndarray
+    # The line of each unit, where units are parts of lines.
+    lines: np.ndarray | None = None
 
 
 Splitter = Callable[[np.ndarray, np.ndarray], Units]
@@ -53,16 +55,33 @@ def unit_rows(documents: DataFrame, splitter: Splitter) -> DataFrame:
 
 
 def marked_spans(units: Units, row: int, marked: list[int] | None, least_words: int) -> list[tuple[int, int]]:
-    """Byte spans of neighbouring marked units of one text with at least ``least_words`` words together."""
+    """Byte spans of neighbouring marked units of one text with at least ``least_words`` words together.
+
+    Lines that are marked from end to end count whatever their length.
+    """
     if not marked:
         return []
     first = np.searchsorted(units.owner, row)
     numbers = np.unique(np.asarray(marked, dtype=np.int64))
-    groups = np.split(numbers, np.flatnonzero(np.diff(numbers) > 1) + 1)
-    return [
-        (int(units.starts[first + group[0]]), int(units.ends[first + group[-1]]))
-        for group in groups if units.words[first + group].sum() >= least_words
-    ]
+    kept = np.concatenate([
+        group if units.words[first + group].sum() >= least_words else group[in_whole_lines(units, first + group)]
+        for group in neighbours(numbers)
+    ])
+    return [(int(units.starts[first + group[0]]), int(units.ends[first + group[-1]])) for group in neighbours(kept) if len(group)]
+
+
+def neighbours(numbers: np.ndarray) -> list[np.ndarray]:
+    """The ascending numbers, split where one is left out."""
+    return np.split(numbers, np.flatnonzero(np.diff(numbers) > 1) + 1)
+
+
+def in_whole_lines(units: Units, places: np.ndarray) -> np.ndarray:
+    """Which of the units belong to lines that have no other units."""
+    if units.lines is None:
+        return np.zeros(len(places), dtype=bool)
+    lines = units.lines[places]
+    size = np.searchsorted(units.lines, lines, side="right") - np.searchsorted(units.lines, lines)
+    return np.searchsorted(lines, lines, side="right") - np.searchsorted(lines, lines) == size
 
 
 def cut_batches(

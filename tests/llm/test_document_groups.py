@@ -119,6 +119,22 @@ def test_repeated_passages_keep_offsets_and_the_first_copy(spark):
     assert found[9]["text"].encode() == raw[: span["start"]] + raw[span["end"] :]
 
 
+def test_short_sentences_and_whole_lines_are_repeated_passages(spark):
+    rng = random.Random(8)
+    shouted = " ".join(f"{word.upper()}!!" for word in rng.choices(WORDS, k=60))
+    entries = "\n".join(" ".join(rng.choices(WORDS, k=2)) for _ in range(30))
+    line = "Sign up for our weekly letter."
+    texts = {
+        1: f"{shouted}\n{entries}\n{line}\nown", 2: f"Here: {shouted} so it went on", 3: f"before\n{entries}\nafter",
+        4: f"other\n{line}\nends", 5: f"In the middle it says so. {line} And more of it follows here.",
+    }
+    found = {row["doc_id"]: row["text"] for row in repeated_units.without_repeated_passages(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found[1] == texts[1] and found[5] == texts[5]
+    assert len(found[2]) < 60 and found[2].endswith("so it went on")
+    assert [found[doc].split() for doc in (3, 4)] == [["before", "after"], ["other", "ends"]]
+
+
 @pytest.mark.parametrize("job", [
     shingle_join.similar_groups, suffix_index.without_repeated_strings, line_runs.without_repeated_runs,
     repeated_units.without_repeated_passages,
