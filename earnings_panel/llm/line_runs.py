@@ -8,7 +8,8 @@ interval is named by what its suffixes begin with, and its earliest suffix (by
 doc_id, then position) is the copy that stays. Since a longer repeated run is
 made of repeated runs of ``run_lines`` lines, doubling stops there: what lies
 in an interval of that depth and is not its earliest suffix is deleted. A
-single line of many words counts as a run of its own.
+single line is a run of its own, unless it is trivial: lines of a few words, such
+as a closing bracket or a short reply, mean nothing without their neighbours.
 
 Blank lines are no units. Null and empty texts stay as they are, and rows that
 share a doc_id count as one document.
@@ -24,7 +25,10 @@ from earnings_panel.llm import text_arrays as ta
 from earnings_panel.llm.text_cuts import Units, as_documents, cut_texts, unit_rows
 
 RUN_LINES = 2
-LONG_LINE_WORDS = 50
+# Lines with fewer words are deleted only within longer runs.
+LEAST_LINE_WORDS = 4
+# Text without spaces counts as a word for so many bytes.
+WORD_BYTES = 12
 
 
 def split_lines(raw: np.ndarray, bounds: np.ndarray) -> Units:
@@ -36,6 +40,7 @@ def split_lines(raw: np.ndarray, bounds: np.ndarray) -> Units:
     np.cumsum(words, out=words)
     count = words[ends] - words[starts]
     full = count > 0
+    count = np.maximum(count, (ends - starts) // WORD_BYTES)
     starts, ends, owner = starts[full], ends[full], owner[full]
     hashes = ta.Rolling(raw)(starts, ends)
     return Units(starts, np.minimum(ends + 1, bounds[owner + 1]), owner, count[full], hashes)
@@ -49,10 +54,10 @@ def intervals(suffixes: DataFrame) -> DataFrame:
     return suffixes.join(shared, "digest").withColumn("later", F.struct("doc_id", "unit") != F.col("earliest")).drop("earliest")
 
 
-def repeated_lines(documents: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
+def repeated_lines(documents: DataFrame, run_lines: int = RUN_LINES, least_line_words: int = LEAST_LINE_WORDS) -> DataFrame:
     """(doc_id, unit) of every line in a later copy of a run; ``run_lines`` is a power of two."""
     level = intervals(unit_rows(documents, split_lines)).checkpoint()
-    long_lines = level.where(F.col("later") & (F.col("n_words") >= long_line_words)).select("doc_id", "unit")
+    single_lines = level.where(F.col("later") & (F.col("n_words") >= least_line_words)).select("doc_id", "unit")
     size = 1
     while size < run_lines:
         half = level.select("doc_id", "unit", "digest").distinct()
@@ -62,7 +67,7 @@ def repeated_lines(documents: DataFrame, run_lines: int = RUN_LINES, long_line_w
         )
         size *= 2
     in_runs = level.where("later").select("doc_id", F.explode(F.sequence("unit", F.col("unit") + (size - 1))).alias("unit"))
-    return in_runs.unionByName(long_lines)
+    return in_runs.unionByName(single_lines)
 
 
 def without_repeated_runs(documents: DataFrame) -> DataFrame:

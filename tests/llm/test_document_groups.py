@@ -106,6 +106,16 @@ def test_later_copies_of_line_runs_are_deleted(spark):
     assert {(row["doc_id"], row["n_chars"]) for row in kept.collect()} == {(1, 34), (2, 9), (3, 23), (4, None), (5, 0)}
 
 
+def test_later_copies_of_single_lines_are_deleted_unless_trivial(spark):
+    texts = {
+        1: "one\nAll rights belong to their owners.\n}\ntwo", 2: "three\nAll rights belong to their owners.\nfour\n}\nfive",
+        3: "six\n版权归各自的所有者所有未经许可不得转载\nseven", 4: "eight\n版权归各自的所有者所有未经许可不得转载\nnine",
+    }
+    found = {row["doc_id"]: row["text"] for row in line_runs.without_repeated_runs(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == {1: texts[1], 2: "three\nfour\n}\nfive", 3: texts[3], 4: "eight\nnine"}
+
+
 def test_repeated_passages_keep_offsets_and_the_first_copy(spark):
     rng = random.Random(5)
     passage = ". ".join(made_text(rng, 12).replace(".", "") for _ in range(4)) + "."
