@@ -15,6 +15,7 @@ an empty text; a null or odd URL counts as one more host.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -97,6 +98,11 @@ def blocks(page: str) -> Iterator[Block]:
     yield from ended()
 
 
+def digest(text: str) -> int:
+    """64 bits of a hash of the whole text."""
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def site_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """host, path and content digest of every block."""
     for batch in batches:
@@ -105,16 +111,16 @@ def site_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for path, _, text in set(blocks(page or "")):
                 hosts.append(host)
                 paths.append(path)
-                contents.append(text[:200] + str(len(text)))
+                contents.append(digest(text))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(contents, pa.string())], ["host", "path", "content"]
+            [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(contents, pa.int64())], ["host", "path", "content"]
         )
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """Per host, the paths whose contents hardly differ between its pages. ``pages``: host, html."""
-    rows = pages.select("host", "html").mapInArrow(site_rows, "host string, path string, content string")
-    contents = rows.groupBy("host", "path", F.xxhash64("content").alias("content")).agg(F.count("*").alias("n"))
+    rows = pages.select("host", "html").mapInArrow(site_rows, "host string, path string, content long")
+    contents = rows.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
     nodes = contents.groupBy("host", "path").agg(
         F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("logs")
     ).where(F.col("total") >= LEAST_PAGES)
