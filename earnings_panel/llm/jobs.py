@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earnings_panel.llm import (
+    centroid_clusters,
+    filter_audit,
     language_id,
     latent_search,
     license_scan,
@@ -15,6 +17,7 @@ from earnings_panel.llm import (
     shingle_join,
     source_mix,
     suffix_index,
+    web_archive,
 )
 from earnings_panel.sources.tables import checkpoint_root, read_table
 
@@ -73,3 +76,20 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, paraphrased ones included."""
     return latent_search.benchmark_passages(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters keep and remove at every step of every order."""
+    return filter_audit.audited(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest centroid of every embedding."""
+    checkpoint_root(spark)
+    return centroid_clusters.clustered(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of archives written from all web pages, read back."""
+    checkpoint_root(spark)
+    return web_archive.archived(read_table(spark, tables_dir, "pages"))
