@@ -38,17 +38,23 @@ def load_status(tickers: DataFrame, ledger: DataFrame, window_days: int = 3,
                 step: str = INITIAL_LOAD) -> DataFrame:
     """``(snapshot_date, ticker, loaded, ok_rows)`` for each distinct calendar ticker.
 
-    ``since`` is midnight of ``snapshot_date - window_days``; there is no upper
-    bound, and tickers absent from the ledger are not loaded.
+    A window begins at midnight of ``snapshot_date - window_days`` and has no
+    end; tickers absent from the ledger are not loaded. The days a ticker was
+    logged on and the days its windows begin form one timeline, on which a sum
+    running back in time counts the OK rows of every window.
     """
-    distinct = tickers.select("snapshot_date", "ticker").distinct()
-    daily = ok_rows_per_day(ledger, step)
-    fresh = distinct.join(daily, "ticker").where(
-        F.col("log_date") >= F.date_sub("snapshot_date", window_days)
-    ).groupBy("snapshot_date", "ticker").agg(F.sum("n").alias("ok_rows"))
-    joined = distinct.join(fresh, ["snapshot_date", "ticker"], "left")
-    ok_rows = F.coalesce(F.col("ok_rows"), F.lit(0)).cast("bigint")
-    return joined.select("snapshot_date", "ticker", (ok_rows > 0).alias("loaded"), ok_rows.alias("ok_rows"))
+    logged = ok_rows_per_day(ledger, step).where(F.col("ticker").isNotNull()).select(
+        "ticker", F.col("log_date").alias("day"), F.lit(None).cast("date").alias("snapshot_date"), "n"
+    )
+    windows = tickers.select("snapshot_date", "ticker").distinct().select(
+        "ticker", F.date_sub("snapshot_date", window_days).alias("day"), "snapshot_date", F.lit(0).alias("n")
+    )
+    # A range includes all rows of its last day, so rows logged on the first day of a window count.
+    since = Window.partitionBy("ticker").orderBy(F.col("day").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = logged.unionByName(windows).withColumn("ok_rows", F.sum("n").over(since))
+    return counted.where(F.col("snapshot_date").isNotNull()).select(
+        "snapshot_date", "ticker", (F.col("ok_rows") > 0).alias("loaded"), "ok_rows"
+    )
 
 
 def pending_tickers(tickers: DataFrame, ledger: DataFrame, window_days: int = 3) -> DataFrame:

@@ -91,13 +91,15 @@ def listing_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def good_page_rows(listing_pages: DataFrame, kind: str) -> DataFrame:
+    """All listing rows of the status-200 pages of one kind; industry pages give open rows only."""
+    pages = with_listing_path(listing_pages).where((F.col("status") == 200) & (F.col("kind") == kind))
+    return listing_rows(parse_listing_pages(pages, opened_only=(kind == INDUSTRY)))
+
+
 def extract_listings(listing_pages: DataFrame) -> DataFrame:
     """Open and closed rows of every status-200 sector page, with position and season."""
-    pages = with_listing_path(listing_pages).where(
-        (F.col("status") == 200) & (F.col("kind") == SECTOR)
-    )
-    rows = listing_rows(parse_listing_pages(pages, opened_only=False))
-    return rows.select(
+    return good_page_rows(listing_pages, SECTOR).select(
         "page_id", "row_pos", "sector", "season", "row_class", "ticker",
         "reports_text", "quarter_text",
     )
@@ -105,24 +107,19 @@ def extract_listings(listing_pages: DataFrame) -> DataFrame:
 
 def extract_industry_listings(listing_pages: DataFrame) -> DataFrame:
     """Open rows of every status-200 industry page, tagged ``sector.industry``."""
-    pages = with_listing_path(listing_pages).where(
-        (F.col("status") == 200) & (F.col("kind") == INDUSTRY)
-    )
-    rows = listing_rows(parse_listing_pages(pages, opened_only=True))
-    return rows.select(
+    return good_page_rows(listing_pages, INDUSTRY).select(
         "page_id", "row_pos", "sector", "industry",
         F.concat_ws(".", "sector", "industry").alias("tag"),
         "season", "ticker", "reports_text", "quarter_text",
     )
 
 
-def listing_union(sector_rows: DataFrame, industry_rows: DataFrame) -> DataFrame:
-    """UNION ALL of sector and industry listing rows, matched by name."""
-    return sector_rows.withColumn("kind", F.lit(SECTOR)).unionByName(
-        industry_rows.withColumn("kind", F.lit(INDUSTRY)).withColumn(
-            "row_class", F.lit("opened")
-        ),
-        allowMissingColumns=True,
+def listing_union(listing_pages: DataFrame) -> DataFrame:
+    """All listing rows of sector and industry pages in one table, with the day of their fetch."""
+    by_industry = good_page_rows(listing_pages, INDUSTRY).withColumn("row_class", F.lit("opened"))
+    return good_page_rows(listing_pages, SECTOR).unionByName(by_industry).select(
+        "kind", "page_id", "row_pos", F.to_date("fetched_at").alias("fetch_date"), "sector", "industry",
+        "row_class", "ticker", "reports_text", "quarter_text",
     )
 
 
@@ -155,11 +152,7 @@ def typed_listing_columns() -> list[F.Column]:
 
 def type_calendar(listing_pages: DataFrame) -> DataFrame:
     """Typed view of every sector listing row."""
-    pages = with_listing_path(listing_pages).where(
-        (F.col("status") == 200) & (F.col("kind") == SECTOR)
-    )
-    rows = listing_rows(parse_listing_pages(pages, opened_only=False))
-    return rows.select(
+    return good_page_rows(listing_pages, SECTOR).select(
         "page_id", "row_pos", F.to_date("fetched_at").alias("snapshot_date"), "sector",
         "ticker", *typed_listing_columns(),
     )
@@ -197,17 +190,21 @@ def request_fetch_counts(requests: DataFrame, listing_pages: DataFrame) -> DataF
     )
 
 
-def last_fetch_per_day(pages: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
-    """For each day and requested URL of ``kind``, its last fetch that day.
+def requested_fetches(pages: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
+    """The fetches of requested paths of ``kind``.
 
     ``requests`` is the fixed-size request list, so the semi join broadcasts it.
     """
     wanted = F.broadcast(requests.where(F.col("kind") == kind).select("path"))
-    fetches = (
-        with_listing_path(pages)
-        .join(wanted, "path", "left_semi")
-        .withColumn("snapshot_date", F.to_date("fetched_at"))
-    )
+    return with_listing_path(pages).join(wanted, "path", "left_semi")
+
+
+def last_fetch_per_day(parsed: DataFrame) -> DataFrame:
+    """For each day and URL, its last fetch that day.
+
+    Takes parsed pages, so that listing rows are shuffled here and never HTML.
+    """
+    fetches = parsed.withColumn("snapshot_date", F.to_date("fetched_at"))
     last = Window.partitionBy("snapshot_date", "url").orderBy(
         F.col("fetched_at").desc(), F.col("page_id").desc()
     )

@@ -7,9 +7,10 @@ A run for day D:
    D minus the freshness window, counting the input ledger and every row
    appended by earlier runs;
 3. builds the history of the pending tickers only;
-4. publishes D's history with the successful tickers' rows replaced (a new
-   version; the previous one is never overwritten while being read);
-5. appends one ``initial_load`` OK or ERROR ledger row per pending ticker.
+4. replaces the successful tickers' rows in D's stored history, rewriting only
+   the buckets that hold these tickers;
+5. appends one ``initial_load`` OK or ERROR ledger row per pending ticker;
+6. appends the counts of the run to the store's reports.
 
 Publishing comes before the ledger append, so a run stopped in between
 repeats an idempotent merge. A second run finds only the failed tickers
@@ -28,17 +29,21 @@ from earnings_panel.operators import ledger_ops as LO
 from earnings_panel.plans import history as H
 from earnings_panel.plans.calendar import CALENDAR_COLUMNS, fiscal_shift, history_requests
 from earnings_panel.sources import ledger, snapshots
-from earnings_panel.sources.versioned import VersionedTable
+from earnings_panel.sources.parts import BucketedTable
 
 HISTORY_STORE = "history"
 CALENDAR_STORE = "tickers"
 
 
+REPORT_SCHEMA = "snapshot_date date, pending long, loaded long, failed long, finished_at timestamp_ntz"
+
+
 @dataclass
 class BackfillStore:
-    """Where a backfill keeps its state: calendar snapshots, history versions, ledger."""
+    """Where a backfill keeps its state: calendar snapshots, histories, ledger, run reports."""
 
     root: str
+    buckets: int = 64  # of each day's history; counts only when a day is new
 
     @property
     def calendar_root(self) -> str:
@@ -48,8 +53,16 @@ class BackfillStore:
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
 
-    def history(self, spark: SparkSession, day: dt.date) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/{HISTORY_STORE}/snapshot_date={day.isoformat()}")
+    @property
+    def reports_path(self) -> str:
+        return f"{self.root}/reports"
+
+    def history(self, spark: SparkSession, day: dt.date) -> BucketedTable:
+        return BucketedTable(spark, f"{self.root}/{HISTORY_STORE}/snapshot_date={day.isoformat()}", "ticker", self.buckets)
+
+    def reports(self, spark: SparkSession) -> DataFrame:
+        """Pending, loaded and failed tickers of every run that came to its end."""
+        return spark.read.schema(REPORT_SCHEMA).parquet(self.reports_path)
 
 
 @dataclass
@@ -58,7 +71,6 @@ class BackfillReport:
     pending: int
     loaded: int
     failed: int
-    version: int | None
 
 
 def _empty_history(spark: SparkSession) -> DataFrame:
@@ -95,15 +107,13 @@ def backfill_day(
         F.count_if(F.col("status") == "OK").alias("loaded"),
         F.count_if(F.col("status") == "ERROR").alias("failed"),
     ).first()
-    table = store.history(spark, day)
-    version = table.current_version()
     if counts["loaded"]:
         ok = outcomes.where(F.col("status") == "OK").select("ticker")
-        old = table.read() if version is not None else _empty_history(spark)
-        merged = old.join(ok, "ticker", "left_anti").unionByName(
-            build.history.join(ok, "ticker", "left_semi")
-        ).select(*H.HISTORY_COLUMNS)
-        version = table.publish(merged)
+
+        def replaced(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            return new if old is None else old.join(ok, "ticker", "left_anti").unionByName(new).select(*H.HISTORY_COLUMNS)
+
+        store.history(spark, day).merge(build.history.select(*H.HISTORY_COLUMNS), ok, replaced)
     if counts["pending"]:
         ledger.append_ledger(
             outcomes.select(
@@ -112,7 +122,11 @@ def backfill_day(
             store.ledger_path,
             dt.datetime.combine(day, dt.time(23, 0)),
         )
-    return BackfillReport(day, counts["pending"], counts["loaded"], counts["failed"], version)
+    report = BackfillReport(day, counts["pending"], counts["loaded"], counts["failed"])
+    spark.createDataFrame(
+        [(day, report.pending, report.loaded, report.failed, dt.datetime.now())], REPORT_SCHEMA
+    ).coalesce(1).write.mode("append").parquet(store.reports_path)
+    return report
 
 
 def stored_history(spark: SparkSession, store: BackfillStore, days: list[dt.date]) -> DataFrame:

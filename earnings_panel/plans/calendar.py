@@ -51,14 +51,12 @@ def calendar_build(outline_lines: DataFrame, listing_pages: DataFrame, kind: str
 
     The request list and the parsed last fetches are each read by several
     branches (day checks, quarantine, rows), so both are checkpointed once:
-    the pages are parsed a single time and a lost executor does not repeat
-    the parsing.
+    the pages are parsed a single time, where they are read, and a lost executor
+    does not repeat the parsing.
     """
     requests = listing_request_table(outline_lines).checkpoint()
-    last = L.last_fetch_per_day(listing_pages, requests, kind)
-    parsed = L.parse_listing_pages(last, opened_only=(kind == L.INDUSTRY)).withColumn(
-        "snapshot_date", F.to_date("fetched_at")
-    ).checkpoint()
+    fetches = L.requested_fetches(listing_pages, requests, kind)
+    parsed = L.last_fetch_per_day(L.parse_listing_pages(fetches, opened_only=(kind == L.INDUSTRY))).checkpoint()
     days = L.snapshot_days(listing_pages)
     quarantine = L.day_quarantine(days, requests, parsed, kind)
     good = days.join(quarantine.select("snapshot_date"), "snapshot_date", "left_anti")
@@ -113,6 +111,33 @@ def history_requests(shifts: DataFrame, url_template: str = ESTIMATE_URL_TEMPLAT
     )
 
 
+def run_report(build: CalendarBuild, ledger: DataFrame) -> DataFrame:
+    """Per snapshot day: its tickers, those the ledger has as loaded that day, and duplicates."""
+    group = F.concat_ws(".", "sector", "industry")
+    listed = build.rows.groupBy("snapshot_date", "ticker").agg((F.count_distinct(group) > 1).alias("twice"))
+    loaded = ledger.where((F.col("step") == "tic_load") & (F.col("status") == "OK")).select(
+        F.to_date("logged_at").alias("snapshot_date"), "ticker", F.lit(True).alias("found")
+    ).distinct()
+    counts = listed.join(loaded, ["snapshot_date", "ticker"], "left").groupBy("snapshot_date").agg(
+        F.count("*").alias("tickers"), F.count("found").alias("loaded"), F.count_if("twice").alias("duplicates")
+    )
+    failed = build.quarantine.select("snapshot_date").distinct().withColumn("failed", F.lit(True))
+    none = F.lit(0).cast("bigint")
+    return build.days.join(failed, "snapshot_date", "left").join(counts, "snapshot_date", "left").select(
+        "snapshot_date", F.when(F.col("failed"), "ERROR").otherwise("OK").alias("status"),
+        F.coalesce("tickers", none).alias("tickers"), F.coalesce("loaded", none).alias("loaded"),
+        F.coalesce(F.col("tickers") - F.col("loaded"), none).alias("not_loaded"), F.coalesce("duplicates", none).alias("duplicates"),
+    )
+
+
+def repeated_tickers(rows: DataFrame, kind: str) -> DataFrame:
+    """Tickers that one day's calendar lists in several groups: sectors, or industries of a sector."""
+    return rows.groupBy("snapshot_date", F.lit(kind).alias("kind"), "ticker").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.array_sort(F.collect_set(F.concat_ws(".", "sector", "industry"))).alias("members"),
+    ).where(F.col("groups") > 1)
+
+
 def ledger_outcomes(build: CalendarBuild, step: str = "tic_load") -> DataFrame:
     """Outcomes of a calendar run: OK per ticker of a good day, one ERROR per failed day."""
     ok = build.rows.select("snapshot_date", "ticker").distinct().select(

@@ -6,7 +6,6 @@ checkpoint folder and return what they stored, read back.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +21,8 @@ from earnings_panel.sources.tables import (
 )
 
 CALENDAR_SNAPSHOT = "tickers"
+RUN_REPORT = "run_report"
+REPEATED_TICKERS = "repeated_tickers"
 
 
 def _outline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,13 +98,7 @@ def type_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = _pages(spark, tables_dir)
-    dated = pages.select("page_id", F.to_date("fetched_at").alias("fetch_date"))
-    union = L.listing_union(L.extract_listings(pages), L.extract_industry_listings(pages))
-    return union.join(dated, "page_id").select(
-        "kind", "page_id", "row_pos", "fetch_date", "sector", "industry", "row_class", "ticker",
-        "reports_text", "quarter_text",
-    )
+    return L.listing_union(_pages(spark, tables_dir))
 
 
 def listing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,27 +110,33 @@ def listing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_calendar(build: C.CalendarBuild, store_root: str, ledger_path: str, logged_at_hour: int = 23) -> DataFrame:
-    """Store every good day's calendar (replacing only those days) and log outcomes.
+    """Store every good day's calendar, log outcomes, and store the report of the run.
 
-    The snapshot is published before the ledger rows are appended, so a run
-    stopped in between only repeats an idempotent overwrite. Returns the
-    per-day report of loaded and not-loaded tickers.
+    All good days are replaced in one commit, those without rows included, and
+    failed days keep what they had. The snapshot is published before the ledger
+    rows are appended, so a run stopped in between only repeats a replacement.
+    The report, returned as stored, counts per day the tickers that the ledger
+    has as loaded; the tickers listed more than once are stored beside it.
     """
-    snapshots.write_snapshots(build.rows.select(*C.CALENDAR_COLUMNS), store_root, CALENDAR_SNAPSHOT)
+    spark = build.rows.sparkSession
+    good = [row["snapshot_date"] for row in build.good_days.collect()]
+    snapshots.write_snapshots(build.rows.select(*C.CALENDAR_COLUMNS), store_root, CALENDAR_SNAPSHOT, good)
     outcomes = C.ledger_outcomes(build)
     logged_at = F.to_timestamp_ntz(
         F.concat(F.col("snapshot_date").cast("string"), F.lit(f" {logged_at_hour:02d}:00:00"))
     )
     ledger.append_ledger(outcomes, ledger_path, logged_at)
-    return calendar_ledger_summary(build)
+    days = [row["snapshot_date"] for row in build.days.collect()]
+    snapshots.write_snapshots(C.repeated_tickers(build.rows, build.kind), store_root, REPEATED_TICKERS, days)
+    snapshots.write_snapshots(C.run_report(build, ledger.read_ledger(spark, ledger_path)), store_root, RUN_REPORT, days)
+    return snapshots.read_snapshots(spark, store_root, RUN_REPORT)
 
 
 def _build_and_store(spark: SparkSession, build: C.CalendarBuild, name: str) -> DataFrame:
     root = new_work_dir(spark, name)
     run_calendar(build, f"{root}/store", f"{root}/ledger")
-    try:
-        stored = snapshots.read_snapshots(spark, f"{root}/store", CALENDAR_SNAPSHOT)
-    except AnalysisException:  # no good day at all: nothing was stored
+    stored = snapshots.read_snapshots(spark, f"{root}/store", CALENDAR_SNAPSHOT)
+    if stored is None:  # no good day at all
         return build.rows.select(*C.CALENDAR_COLUMNS).limit(0)
     return stored.select(*C.CALENDAR_COLUMNS)
 
@@ -148,21 +149,6 @@ def build_calendar_by_industry(spark: SparkSession, tables_dir: str) -> DataFram
     return _build_and_store(spark, industry_build(spark, tables_dir), "calendar-by-industry")
 
 
-def calendar_ledger_summary(build: C.CalendarBuild) -> DataFrame:
-    """Per day: distinct tickers loaded, calendar rows, and whether the day failed."""
-    ok = build.rows.groupBy("snapshot_date").agg(
-        F.count_distinct("ticker").alias("loaded"),
-        F.count("ticker").alias("rows"),
-    )
-    failed = build.quarantine.select("snapshot_date").distinct().withColumn("failed", F.lit(True))
-    return build.days.join(ok, "snapshot_date", "left").join(failed, "snapshot_date", "left").select(
-        "snapshot_date",
-        F.coalesce("loaded", F.lit(0)).alias("loaded"),
-        F.coalesce("rows", F.lit(0)).alias("rows"),
-        F.coalesce("failed", F.lit(False)).alias("failed"),
-    )
-
-
 def listing_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested listing pages that fail their day, written to a quarantine table."""
     outline, pages = _outline(spark, tables_dir), _pages(spark, tables_dir)
@@ -199,18 +185,8 @@ def industry_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    by_sector = sector_build(spark, tables_dir).rows.select(
-        "snapshot_date", F.lit(L.SECTOR).alias("kind"), "ticker", F.col("sector").alias("member")
-    )
-    by_industry = industry_build(spark, tables_dir).rows.select(
-        "snapshot_date", F.lit(L.INDUSTRY).alias("kind"), "ticker",
-        F.concat_ws(".", "sector", "industry").alias("member"),
-    )
-    grouped = by_sector.unionByName(by_industry).groupBy("snapshot_date", "kind", "ticker").agg(
-        F.count(F.lit(1)).alias("groups"),
-        F.array_sort(F.collect_set("member")).alias("members"),
-    )
-    return grouped.where(F.col("groups") > 1)
+    by_sector = C.repeated_tickers(sector_build(spark, tables_dir).rows, L.SECTOR)
+    return by_sector.unionByName(C.repeated_tickers(industry_build(spark, tables_dir).rows, L.INDUSTRY))
 
 
 def calendar_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,39 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnings_panel.functions.quarters import fiscal_label_qidx
 from earnings_panel.plans import calendar as C
+from earnings_panel.plans import known_values as K
 from earnings_panel.plans.calendar_jobs import sector_build
 from earnings_panel.sources import stored_files
-from earnings_panel.sources.tables import CALENDAR_CSV_LINES, LOAD_LOG, read_table
+from earnings_panel.sources.tables import CALENDAR_CSV_LINES, ESTIMATE_COUNTS, LOAD_LOG, read_table
 
-ESTIMATE_COUNTS = "estimate_counts"
 RECORD_FIELDS = ["tic", "Sector", "no_such_field"]
-# The quote of a label can be ASCII or typographic.
-COUNT_LABEL = r"\AFQ[1-4] ['‘’][0-9]{2}\z"
-
-
-def run_report(build: C.CalendarBuild, load_log: DataFrame) -> DataFrame:
-    """Per snapshot day: its tickers, those the ledger has as loaded that day, and duplicates."""
-    listed = build.rows.groupBy("snapshot_date", "ticker").agg((F.count_distinct("sector") > 1).alias("twice"))
-    loaded = load_log.where((F.col("step") == "tic_load") & (F.col("status") == "OK")).select(
-        F.to_date("logged_at").alias("snapshot_date"), "ticker", F.lit(True).alias("found")
-    ).distinct()
-    counts = listed.join(loaded, ["snapshot_date", "ticker"], "left").groupBy("snapshot_date").agg(
-        F.count("*").alias("tickers"), F.count("found").alias("loaded"), F.count_if("twice").alias("duplicates")
-    )
-    failed = build.quarantine.select("snapshot_date").distinct().withColumn("failed", F.lit(True))
-    none = F.lit(0).cast("bigint")
-    return build.days.join(failed, "snapshot_date", "left").join(counts, "snapshot_date", "left").select(
-        "snapshot_date", F.when(F.col("failed"), "ERROR").otherwise("OK").alias("status"),
-        F.coalesce("tickers", none).alias("tickers"), F.coalesce("loaded", none).alias("loaded"),
-        F.coalesce(F.col("tickers") - F.col("loaded"), none).alias("not_loaded"), F.coalesce("duplicates", none).alias("duplicates"),
-    )
 
 
 def calendar_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each calendar run loaded according to the ledger, with duplicates and failed runs."""
-    return run_report(sector_build(spark, tables_dir), read_table(spark, tables_dir, LOAD_LOG))
+    return C.run_report(sector_build(spark, tables_dir), read_table(spark, tables_dir, LOAD_LOG))
 
 
 def settled_dates(calendar: DataFrame, good_days: DataFrame) -> DataFrame:
@@ -79,20 +58,9 @@ def report_date_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settled_dates(build.rows, build.good_days)
 
 
-def newest_counts(counts: DataFrame) -> DataFrame:
-    """The newest count of estimates per ticker, fiscal quarter, metric and source, even if it is missing."""
-    newest = F.max(F.struct("fetched_at", "count_id", "estimates"))
-    return counts.where(F.col("quarter").rlike(COUNT_LABEL)).groupBy(
-        "ticker", fiscal_label_qidx(F.translate("quarter", "‘’", "''")).alias("fiscal_qidx"), "metric",
-        F.when(F.col("source") == "Wall St.", "Wall_St.").otherwise(F.col("source")).alias("source"),
-    ).agg(newest.alias("newest")).select(
-        "ticker", "fiscal_qidx", "metric", "source", "newest.estimates", F.col("newest.fetched_at").alias("counted_at")
-    )
-
-
 def estimate_count_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many estimates stand behind each consensus value."""
-    return newest_counts(read_table(spark, tables_dir, ESTIMATE_COUNTS))
+    return K.newest_counts(K.estimate_counts(read_table(spark, tables_dir, ESTIMATE_COUNTS)))
 
 
 def filter_record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

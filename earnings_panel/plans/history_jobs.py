@@ -93,16 +93,24 @@ def merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_build(spark, tables_dir).history
 
 
+def log_outcomes(build: H.HistoryBuild, ledger_path: str) -> None:
+    """Append one ``initial_load`` row per history outcome, logged at 23:00 of the day."""
+    outcomes = build.outcomes.select(
+        "snapshot_date", "ticker", F.lit("initial_load").alias("step"), "status", "description"
+    )
+    logged_at = F.to_timestamp_ntz(F.concat(F.col("snapshot_date").cast("string"), F.lit(" 23:00:00")))
+    ledger.append_ledger(outcomes, ledger_path, logged_at)
+
+
 def build_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history_build(spark, tables_dir).history
+    """The history of every calendar ticker; its outcome, OK or the reason it failed, goes to a ledger."""
+    build = history_build(spark, tables_dir, persist_pages=True)
+    log_outcomes(build, new_work_dir(spark, "history-ledger"))
+    return build.history
 
 
 def ledger_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append one ``initial_load`` row per history outcome, logged at 23:00 of the day."""
-    outcomes = history_build(spark, tables_dir).outcomes.select(
-        "snapshot_date", "ticker", F.lit("initial_load").alias("step"), "status", "description"
-    )
+    """The ledger after the outcomes of a history build were appended."""
     path = new_work_dir(spark, "ledger")
-    logged_at = F.to_timestamp_ntz(F.concat(F.col("snapshot_date").cast("string"), F.lit(" 23:00:00")))
-    ledger.append_ledger(outcomes, path, logged_at)
+    log_outcomes(history_build(spark, tables_dir), path)
     return ledger.read_ledger(spark, path)

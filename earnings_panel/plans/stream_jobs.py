@@ -30,9 +30,8 @@ def calendar_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state, _ = R.run_refresh_stream(spark, tables_dir, new_work_dir(spark, "refresh-stream"))
-    calendar = sector_build(spark, tables_dir).rows
-    return R.current_history(R.stream_cells(spark, state), calendar)
+    cells = R.run_refresh_stream(spark, tables_dir, new_work_dir(spark, "refresh-stream"))
+    return R.current_history(cells, sector_build(spark, tables_dir).rows)
 
 
 def history_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:

@@ -1,82 +1,46 @@
-"""Dated snapshot store: one Parquet partition per dataset and date.
+"""Dated snapshot store: one part per dataset and date.
 
-``{root}/{name}/snapshot_date=YYYY-MM-DD/``. Writing a date replaces that date
-only; reading a date that was never written is an error rather than an empty
-table, so a job never mistakes a missing input for an empty one.
+Writing a date replaces that date only, all dates of a write become visible together, and a
+date can be stored without rows. Reading a date that was never written is an error rather
+than an empty table, so a job never mistakes a missing input for an empty one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from earnings_panel.sources.parts import PartedTable
 
 
 class SnapshotNotFoundError(LookupError):
     """The requested snapshot date was never written."""
 
 
-def _date_text(date: str | dt.date) -> str:
-    return date.isoformat() if isinstance(date, dt.date) else str(date)
+def dataset(spark: SparkSession, root: str, name: str) -> PartedTable:
+    return PartedTable(spark, f"{root.rstrip('/')}/{name}", "snapshot_date")
 
 
-def dataset_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+def write_snapshots(df: DataFrame, root: str, name: str, days: Iterable[dt.date] | None = None) -> None:
+    """Replace the dates ``days``, by default those that ``df`` has rows of.
 
+    Dates in ``days`` without rows are stored as empty, so an older copy of them is gone.
+    """
+    if days is None:
+        days = [row["snapshot_date"] for row in df.select("snapshot_date").distinct().collect()]
+    dataset(df.sparkSession, root, name).replace(df, days)
 
-def write_snapshots(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> None:
-    """Write every date present in ``df.snapshot_date``, replacing those dates only.
 
-    Dynamic partition overwrite touches only the partitions that receive rows,
-    so dates absent from ``df`` keep their data. Rows are clustered by date
-    before the write so that each date gives few files; adaptive execution
-    splits a large date over several tasks.
-    """
-    (
-        df.hint("rebalance", "snapshot_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .format(fmt)
-        .option("header", "true")
-        .save(dataset_path(root, name))
-    )
-
-
-def write_snapshot(df: DataFrame, root: str, name: str, date: str | dt.date, fmt: str = "parquet") -> None:
-    """Write one date (even with no rows), replacing exactly that date's folder."""
-    day = _date_text(date)
-    body = df.drop("snapshot_date") if "snapshot_date" in df.columns else df
-    (
-        body.write.mode("overwrite")
-        .format(fmt)
-        .option("header", "true")
-        .save(f"{dataset_path(root, name)}/snapshot_date={day}")
-    )
-
-
-def read_snapshot(
-    spark: SparkSession, root: str, name: str, date: str | dt.date, fmt: str = "parquet",
-    schema: str | None = None,
-) -> DataFrame:
+def read_snapshot(spark: SparkSession, root: str, name: str, date: str | dt.date) -> DataFrame:
     """Exactly one date (not as-of); raises :class:`SnapshotNotFoundError` if never written."""
-    day = _date_text(date)
-    reader = spark.read.format(fmt).option("header", "true").option("basePath", dataset_path(root, name))
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        df = reader.load(f"{dataset_path(root, name)}/snapshot_date={day}")
-        df.schema  # resolve now so a missing folder fails here
-    except AnalysisException as err:
-        raise SnapshotNotFoundError(f"{name}: no snapshot for {day}") from err
-    if "snapshot_date" not in df.columns:
-        df = df.withColumn("snapshot_date", F.lit(day).cast("date"))
-    return df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
-
-
-def read_snapshots(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """All stored dates of a dataset."""
-    df = spark.read.format(fmt).option("header", "true").load(dataset_path(root, name))
-    return df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    table = dataset(spark, root, name)
+    if str(date) not in table.parts():
+        raise SnapshotNotFoundError(f"{name}: no snapshot for {date}")
+    return table.read([date])
+
+
+def read_snapshots(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All stored dates of a dataset; None if none was ever written."""
+    return dataset(spark, root, name).read()

@@ -2,17 +2,15 @@
 
 Each micro-batch appends its fetches to a staging table partitioned by fetch
 date, then rebuilds the calendar of every day it touched from all staged
-fetches of those days. A day is published (its calendar partition replaced)
-only when it is good: every requested sector page is present, status 200
-and has a listing table; a touched day that is not good gets an empty
-partition, so a day spoiled by a later delivery is withdrawn. The result
+fetches of those days. A day has rows only when it is good: every requested
+sector page is present, status 200 and has a listing table; all touched days
+are replaced in one commit, so a day spoiled by a later delivery is withdrawn. The result
 keeps, per (sector, ticker), the row of the latest published day that lists
 it; tickers that drop out of later days keep their last row.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,19 +45,14 @@ def run_calendar_stream(spark: SparkSession, tables_dir: str, root: str) -> Data
             touched.withColumnRenamed("snapshot_date", "fetch_date"), "fetch_date", "left_semi"
         ).select(*PAGE_COLUMNS)
         build = calendar_build(outline, pages, SECTOR)
-        snapshots.write_snapshots(build.rows.select(*CALENDAR_COLUMNS), store, STORE)
-        # A touched day that is not good (any more) must contribute nothing:
-        # its partition is replaced by an empty one. At most one row per day.
-        failed = touched.join(build.good_days, "snapshot_date", "left_anti").collect()
-        empty = build.rows.select(*CALENDAR_COLUMNS).limit(0)
-        for row in failed:
-            snapshots.write_snapshot(empty, store, STORE, row["snapshot_date"])
+        # A touched day that is not good (any more) has no rows, so it is replaced by nothing.
+        days = [row["snapshot_date"] for row in touched.collect()]
+        snapshots.write_snapshots(build.rows.select(*CALENDAR_COLUMNS), store, STORE, days)
 
     stream = read_table_stream(spark, tables_dir, "listing_pages")
     run_available(stream.writeStream.foreachBatch(publish), f"{root}/checkpoint")
-    try:
-        stored = snapshots.read_snapshots(spark, store, STORE)
-    except AnalysisException:  # nothing published yet
+    stored = snapshots.read_snapshots(spark, store, STORE)
+    if stored is None:  # nothing published yet
         return spark.createDataFrame(
             [], "snapshot_date date, ticker string, fiscal_qidx int, report_date date, session string, "
             "sector string",

@@ -41,6 +41,24 @@ def test_second_run_changes_nothing(spark, setup):
     assert sorted((r.ticker, r.status) for r in ledger) == [
         ("TRUE", "ERROR"), ("TRUE", "ERROR"), ("XA", "OK"), ("XB", "ERROR"), ("XB", "ERROR")]
     assert all(r.step == "initial_load" and r.snapshot_date == DAY for r in ledger)
+    assert sorted(tuple(r)[:4] for r in store.reports(spark).collect()) == [(DAY, 2, 0, 2), (DAY, 3, 1, 2)]
+
+
+def test_one_pending_ticker_rewrites_one_bucket(spark, setup):
+    _, pages, store = setup
+    table = store.history(spark, DAY)
+    # A made-up stored history of other tickers, and an old row of the pending one.
+    old = spark.createDataFrame(
+        [(DAY, ticker, 8063, "Crowd", 8063, 5.0, None) for ticker in ["XA", *(f"OLD{k}" for k in range(200))]],
+        "snapshot_date date, ticker string, calendar_qidx int, source string, fiscal_qidx int, eps double, revenue double")
+    table.merge(old, old, lambda _, new: new)
+    ledger = spark.createDataFrame(
+        [(dt.datetime(2019, 1, 22), "parse_logger", ticker, "initial_load", "OK", "", None) for ticker in ("XB", "TRUE")], LEDGER_SCHEMA)
+    assert B.backfill_day(spark, store, ledger, pages, DAY).pending == 1
+    assert table.commits().where("commit = 2").count() == 1
+    stored = table.read()
+    assert stored.where("ticker LIKE 'OLD%'").count() == 200
+    assert stored.where("ticker = 'XA' AND eps = 5").count() == 0 and stored.where("ticker = 'XA'").count() > 1
 
 
 def test_until_done_stops_when_no_progress(spark, setup):
@@ -57,7 +75,8 @@ def test_restart_after_publish_before_ledger_append(spark, setup, work_dir):
     # A second store that holds the published history but never got its ledger rows.
     stopped = B.BackfillStore(f"{work_dir}/stopped")
     snapshots.write_snapshots(calendar, stopped.calendar_root, B.CALENDAR_STORE)
-    stopped.history(spark, DAY).publish(store.history(spark, DAY).read())
+    history = store.history(spark, DAY).read()
+    stopped.history(spark, DAY).merge(history, history, lambda old, new: new)
     B.backfill_day(spark, stopped, no_ledger, pages, DAY)
     assert rows(stopped.history(spark, DAY).read()) == done
 

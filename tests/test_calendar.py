@@ -98,14 +98,17 @@ def test_shift_and_requests(spark, outline, pages):
 
 
 def test_calendar_run_stores_days_and_logs_outcomes(spark, outline, pages, work_dir):
-    from earnings_panel.plans.calendar_jobs import CALENDAR_SNAPSHOT, run_calendar
+    from earnings_panel.plans.calendar_jobs import CALENDAR_SNAPSHOT, REPEATED_TICKERS, run_calendar
     from earnings_panel.sources import snapshots
     from earnings_panel.sources.ledger import read_ledger
 
     build = C.calendar_build(outline, pages, "sector")
-    report = {r.snapshot_date.isoformat(): (r.loaded, r.rows, r.failed)
-              for r in run_calendar(build, f"{work_dir}/store", f"{work_dir}/ledger").collect()}
-    assert report == {D1: (4, 5, False), D2: (0, 0, True)}
+    report = {r.snapshot_date.isoformat(): tuple(r)[1:] for r in
+              run_calendar(build, f"{work_dir}/store", f"{work_dir}/ledger").select(
+                  "snapshot_date", "status", "tickers", "loaded", "not_loaded", "duplicates").collect()}
+    assert report == {D1: ("OK", 4, 4, 0, 1), D2: ("ERROR", 0, 0, 0, 0)}
+    repeated = snapshots.read_snapshots(spark, f"{work_dir}/store", REPEATED_TICKERS).collect()
+    assert [(r.ticker, r.members) for r in repeated] == [("XA", ["energy-supply", "raw-materials"])]
     stored = snapshots.read_snapshot(spark, f"{work_dir}/store", CALENDAR_SNAPSHOT, D1)
     assert stored.count() == 5
     with pytest.raises(snapshots.SnapshotNotFoundError):
@@ -117,3 +120,18 @@ def test_calendar_run_stores_days_and_logs_outcomes(spark, outline, pages, work_
     assert len(errors) == 1 and errors[0].ticker == "" and errors[0].snapshot_date.isoformat() == D2
     assert "," not in errors[0].description and errors[0].step == "tic_load"
     assert all(r.logged_at == dt.datetime.fromisoformat(r.snapshot_date.isoformat() + " 23:00:00") for r in ledger)
+
+
+def test_good_day_without_rows_replaces_its_old_copy(spark, outline, work_dir):
+    from earnings_panel.plans.calendar_jobs import CALENDAR_SNAPSHOT, run_calendar
+    from earnings_panel.sources import snapshots
+
+    def run(*rows):
+        listed = spark.createDataFrame(
+            [(k, url(path), 200, at(D1), listing_html(rows)) for k, path in enumerate(("energy-supply", "raw-materials"))], PAGE_SCHEMA)
+        return run_calendar(C.calendar_build(outline, listed, "sector"), f"{work_dir}/store", f"{work_dir}/ledger")
+
+    run(("opened", "XA", "Jan 9AMC", "FQ1 ‘19"))
+    assert snapshots.read_snapshot(spark, f"{work_dir}/store", CALENDAR_SNAPSHOT, D1).count() == 2
+    assert [(r.status, r.tickers) for r in run().collect()] == [("OK", 0)]
+    assert snapshots.read_snapshot(spark, f"{work_dir}/store", CALENDAR_SNAPSHOT, D1).count() == 0

@@ -6,6 +6,7 @@ import datetime as dt
 
 from earnings_panel.plans import calendar as C
 from earnings_panel.plans import check_jobs
+from earnings_panel.plans import known_values as K
 from earnings_panel.sources.stored_files import csv_records, select_keys
 from tests.pages import CALENDAR_SCHEMA
 
@@ -41,7 +42,7 @@ def test_run_report_counts_what_the_ledger_has(spark):
         (dt.datetime(2026, 5, 4, 9), "AB", "tic_load", "OK"), (dt.datetime(2026, 5, 5, 9), "CD", "tic_load", "OK"),
         (dt.datetime(2026, 5, 4, 9), "TRUE", "initial_load", "OK"),
     ], "logged_at timestamp_ntz, ticker string, step string, status string")
-    assert sorted(map(tuple, check_jobs.run_report(build, log).collect())) == [
+    assert sorted(map(tuple, C.run_report(build, log).collect())) == [
         (DAYS[0], "OK", 3, 1, 2, 1), (DAYS[1], "ERROR", 0, 0, 0, 0),
     ]
 
@@ -52,7 +53,7 @@ def test_newest_count_wins_even_if_missing(spark):
         (1, "AB", "eps", "FQ4 '25", "Wall St.", 7, at), (3, "AB", "eps", "FQ4 ’25", "Wall St.", None, at),
         (2, "AB", "eps", "FQ4 '25", "Wall St.", 9, at), (4, "AB", "eps", "FQ5 '25", "Crowd", 1, at), (5, "AB", "eps", "FQ1 '26", "Crowd", 0, at),
     ], "count_id long, ticker string, metric string, quarter string, source string, estimates int, fetched_at timestamp_ntz")
-    assert sorted(map(tuple, check_jobs.newest_counts(counts).collect())) == [
+    assert sorted(map(tuple, K.newest_counts(K.estimate_counts(counts)).collect())) == [
         ("AB", 8103, "eps", "Wall_St.", None, at), ("AB", 8104, "eps", "Crowd", 0, at),
     ]
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from earnings_panel.plans import calendar as C
+from earnings_panel.sources.parts import PartedTable
 from earnings_panel.sources.tables import read_table
 from earnings_panel.streaming import calendar_stream as CS
 from earnings_panel.streaming import ledger_stream as LS
@@ -26,13 +26,10 @@ def test_ledger_status_stream(spark, small_tables, work_dir):
 
 
 def test_refresh_stream(spark, small_tables, work_dir):
-    state, quarantine = R.run_refresh_stream(spark, small_tables, work_dir)
-    cells = rows(R.stream_cells(spark, state))
+    cells = rows(R.run_refresh_stream(spark, small_tables, work_dir))
     batch = R.newest_cells(R.fetch_cells(R.parsed_fetches(read_table(spark, small_tables, "estimate_pages"))))
     assert cells == rows(batch) and cells
-    state_again, _ = R.run_refresh_stream(spark, small_tables, work_dir)
-    assert rows(R.stream_cells(spark, state_again)) == cells
-    assert spark.read.parquet(quarantine).count() >= 0
+    assert rows(R.run_refresh_stream(spark, small_tables, work_dir)) == cells
 
 
 def test_calendar_stream(spark, small_tables, work_dir):
@@ -65,8 +62,40 @@ def test_refresh_stream_keeps_newest_fetch_when_an_older_one_arrives_later(spark
                           PAGE_SCHEMA).coalesce(1).write.parquet(pages)
     spark.createDataFrame([(1, estimate_url("XA", 8069, "eps"), 200, at("2019-01-20"), older)],
                           PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(pages)
-    state, _ = R.run_refresh_stream(spark, f"{work_dir}/tables", f"{work_dir}/run", max_files_per_trigger=1)
-    got = [(r.ticker, r.source, r.fiscal_qidx, r.value, r.page_id) for r in R.stream_cells(spark, state).collect()]
-    assert got == [("XA", "Crowd", 8063, None, 2)]
-    batches = [d for d in os.listdir(f"{work_dir}/run/quarantine") if d.startswith("batch=")]
-    assert len(batches) == 2
+    cells = R.run_refresh_stream(spark, f"{work_dir}/tables", f"{work_dir}/run", max_files_per_trigger=1)
+    assert [(r.ticker, r.source, r.fiscal_qidx, r.value, r.page_id) for r in cells.collect()] == [("XA", "Crowd", 8063, None, 2)]
+    assert R.cell_table(spark, f"{work_dir}/run").commits().count() == 2
+
+
+@pytest.mark.parametrize("stopped_table", ["quarantine", "cells"])
+def test_refresh_stopped_between_writing_and_committing(spark, work_dir, monkeypatch, stopped_table):
+    from tests.pages import PAGE_SCHEMA, at, estimate_url, metric_table
+
+    # Three made-up deliveries: values of two tickers, newer ones with a malformed page, and the newest of one.
+    pages = f"{work_dir}/tables/estimate_pages.parquet"
+    for day, values in (("2027-05-03", {"XA": "1", "XB": "2"}), ("2027-05-04", {"XA": "3", "XB": None}), ("2027-05-05", {"XA": "-"})):
+        fetches = [
+            (int(day[-2:]) * 10 + k, estimate_url(ticker, 8069, "eps"), 200, at(day),
+             metric_table("EPS", [8063], [("Crowd", [value])] if value else [("Buy Side", ["1"])]))
+            for k, (ticker, value) in enumerate(values.items())]
+        spark.createDataFrame(fetches, PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(pages)
+
+    def run(name):
+        return rows(R.run_refresh_stream(spark, f"{work_dir}/tables", f"{work_dir}/{name}", max_files_per_trigger=1))
+
+    whole = run("whole")
+    commit, calls = PartedTable.commit, []
+
+    def stop_once(table, *args):
+        if table.root.endswith(stopped_table) and not calls:
+            calls.append(table.root)
+            raise RuntimeError("stopped")
+        commit(table, *args)
+
+    monkeypatch.setattr(PartedTable, "commit", stop_once)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run("stopped")
+    assert run("stopped") == whole and calls
+    assert [(r[0], r[4], r[6]) for r in whole] == [("XA", None, 50), ("XB", 2.0, 31)]
+    bad = [R.quarantine_table(spark, f"{work_dir}/{name}").read().collect() for name in ("whole", "stopped")]
+    assert bad[0] == bad[1] and [r.page_id for r in bad[0]] == [41]
