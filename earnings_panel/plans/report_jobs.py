@@ -36,15 +36,19 @@ def _rel(num: Column, den: Column) -> Column:
     return F.when(den.isNotNull() & (den != 0), num / F.abs(den))
 
 
-def surprise(history: DataFrame) -> DataFrame:
-    """Reported actual against crowd and Wall Street consensus per (ticker, quarter, metric)."""
-    wide = metric_rows(history).groupBy("ticker", "calendar_qidx", "metric").agg(
+def consensus_values(history: DataFrame) -> DataFrame:
+    """Actual, crowd and Wall Street consensus side by side per (ticker, quarter, metric)."""
+    return metric_rows(history).groupBy("ticker", "calendar_qidx", "metric").agg(
         _at("Actual").alias("actual"),
         _at("Crowd").alias("crowd"),
         _at("Wall_St.").alias("wall_st"),
         _at("Actual", "fiscal_qidx").alias("fiscal_qidx"),
     )
-    return wide.where(
+
+
+def surprise(history: DataFrame) -> DataFrame:
+    """Reported actual against crowd and Wall Street consensus per (ticker, quarter, metric)."""
+    return consensus_values(history).where(
         F.col("actual").isNotNull() & (F.col("crowd").isNotNull() | F.col("wall_st").isNotNull())
     ).select(
         "ticker", "calendar_qidx", "fiscal_qidx", "metric", "actual", "crowd", "wall_st",
@@ -61,10 +65,10 @@ def estimate_surprise(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surprise(latest_history(spark, tables_dir))
 
 
-def consensus_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dispersion(history: DataFrame) -> DataFrame:
+    """Ranges between the highest and lowest estimates per (ticker, quarter, metric)."""
     sources = ("Crowd", "C_high", "C_low", "Wall_St.", "W_high", "W_low")
-    rows = metric_rows(latest_history(spark, tables_dir))
-    wide = rows.groupBy("ticker", "calendar_qidx", "metric").agg(
+    wide = metric_rows(history).groupBy("ticker", "calendar_qidx", "metric").agg(
         *[_at(s).alias(s) for s in sources],
         F.count_if(F.col("source").isin(*sources) & F.col("value").isNotNull()).alias("_any"),
     )
@@ -77,6 +81,10 @@ def consensus_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def consensus_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dispersion(latest_history(spark, tables_dir))
+
+
 def _latest_surprise_with_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
     history, calendar = latest_history_with_calendar(spark, tables_dir)
     return surprise(history).join(ticker_sectors(calendar), "ticker")
