@@ -8,7 +8,8 @@ pairs (or, in a join, whole stretches of a list) that can't reach the threshold
 are skipped.
 
 Answers are derived from those of similar sets: every set of an index list is
-first compared with the list's leader alone. Sets that link to it are in one
+first compared with the list's leader alone, the set with the fewest rarer n-grams.
+Among copies with random changes that is the least changed one, to which most others link. Sets that link to it are in one
 group, and nothing needs to be known about pairs inside a group. Only pairs of
 different groups are then compared, so a group of near copies costs a row per
 copy instead of one per pair, and no link between groups is lost.
@@ -97,7 +98,7 @@ def count_grams(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.nda
 
 def commonness(documents: DataFrame, size: int) -> np.ndarray:
     """For each hash value, the power of two of how many n-grams fall on it: a table of fixed size."""
-    counts = ta.summed_table(documents, functools.partial(count_grams, size=size))
+    counts = ta.summed_table(documents, functools.partial(count_grams, size=size), COUNTERS)
     return np.log2(counts + 1).astype(np.uint8)
 
 
@@ -200,8 +201,8 @@ def index_lists(documents: DataFrame, size: int, percent: int) -> DataFrame:
         "gram long, node long, size int, place int",
     ).repartition("gram")
     leaders = entries.groupBy("gram").agg(
-        F.min(F.struct("size", "node", "place")).alias("leader"), F.max(F.struct("size", "node", "place")).alias("last")
-    ).where(F.col("leader.node") != F.col("last.node"))
+        F.min(F.struct("place", "size", "node")).alias("leader"), F.min("node").alias("low"), F.max("node").alias("high")
+    ).where("low != high")
     # A null-safe comparison adds no filter below the shuffle, so both readers of the entries share it.
     return stored(
         entries.join(leaders.select("gram", "leader"), "gram").where(~F.col("node").eqNullSafe(F.col("leader.node"))).distinct().select(
@@ -210,6 +211,22 @@ def index_lists(documents: DataFrame, size: int, percent: int) -> DataFrame:
     )
 
 
+def with_possible_partners(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries of index lists that can link to one of another group, by their positions alone.
+
+    Of two linked sets the smaller one has their n-gram early enough to link to a set of its own size. The
+    smallest such entry of a list bounds what all others must still be able to share, so late stretches
+    of a list are skipped, and with them lists of which one group is left.
+    """
+    def reaches(partner: F.Column) -> F.Column:
+        return (100 + percent) * (F.col("size") - F.col("place")) >= percent * (F.col("size") + partner)
+
+    least = entries.where(reaches(F.col("size"))).groupBy("gram").agg(F.min("size").alias("least"))
+    early = stored(entries.join(least, "gram").where(reaches(F.greatest("least", percent * F.col("size") / 100))).drop("least"), "early-entries")
+    several = early.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return early.join(several.select("gram"), "gram", "left_semi")
+
+
 def pairs_across(lists: DataFrame, met: DataFrame, groups: DataFrame, sets_: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of different groups that no leader has part in, and how far apart they seem.
 
@@ -226,7 +243,7 @@ def pairs_across(lists: DataFrame, met: DataFrame, groups: DataFrame, sets_: Dat
     known = several.join(open_lists, "gram", "left_semi").select("gram", "node", "place").join(groups, "node", "left").join(
         sets_, "node"
     ).withColumn("label", F.coalesce("label", "node"))
-    known = stored(known, "open-lists")
+    known = stored(with_possible_partners(stored(known, "open-lists"), percent), "open-entries")
     other = known.select("gram", *[F.col(name).alias(f"other_{name}") for name in known.columns if name != "gram"])
     return known.join(other, "gram").where(
         (F.col("label") != F.col("other_label")) & (F.col("node") < F.col("other_node"))

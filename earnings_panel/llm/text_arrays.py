@@ -156,10 +156,10 @@ def map_texts(
 TABLE_BLOCK = 1 << 15
 
 
-def summed_table(texts: DataFrame, body: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
-    """The sum of one table of fixed size per task, added up in blocks by further tasks.
+def summed_table(texts: DataFrame, body: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int) -> np.ndarray:
+    """The sum of one table of ``size`` numbers per task, added up in blocks by further tasks.
 
-    Only the final table reaches the driver, whatever the number of tasks.
+    Only the final table reaches the driver, whatever the number of tasks. Without any task it holds zeros.
     """
     schema = "block int, numbers binary"
 
@@ -182,4 +182,6 @@ def summed_table(texts: DataFrame, body: Callable[[Iterator[pa.RecordBatch]], It
         yield rows(totals)
 
     found = texts.select("text").mapInArrow(parts, schema).repartition("block").mapInArrow(sums, schema).collect()
+    if not found:
+        return np.zeros(size)
     return np.concatenate([np.frombuffer(row["numbers"], dtype=np.float32) for row in sorted(found)]).astype(np.float64)

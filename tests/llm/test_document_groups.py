@@ -48,12 +48,12 @@ def expected_groups(texts: dict[int, str | None], size: int, percent: int) -> di
         return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
     sets = {doc: shingles(text) for doc, text in texts.items()}
+    links = [(a, b) for a in texts for b in texts
+             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     label = {doc: doc for doc in texts}
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
     return {doc: (len(sets[doc]), label[doc]) for doc in texts}
 
 
@@ -64,6 +64,22 @@ def test_similar_groups_equal_all_pairs(documents, texts, size, percent):
     assert found == expected_groups(texts, size, percent)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_groups_of_copies_with_random_changes(spark, seed):
+    """Most copies link to little changed ones, some only to each other, some to none, at every length."""
+    rng = random.Random(seed)
+    words, made = made_text(rng, 160).split(), {}
+    for doc in rng.sample(range(10_000), 150):
+        new = list(words[: rng.choice([160, 160, 150, 140, 125])])
+        for _ in range(rng.choice([0, 1, 3, 4, 5, 6, 8])):
+            new[rng.randrange(len(new))] = rng.choice(WORDS) + (str(rng.random()) if rng.random() < 0.7 else "")
+        made[doc] = " ".join(new)
+    rows = shingle_join.similar_groups(spark.createDataFrame(list(made.items()), "doc_id long, text string"), 4, 85).collect()
+    expected = expected_groups(made, 4, 85)
+    assert len({label for _, label in expected.values()}) > 10
+    assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in rows} == expected
+
+
 def test_one_document_of_each_group_stays_with_all_columns(documents, texts):
     kept = shingle_join.one_document_per_group(documents)
     assert kept.columns == documents.columns
