@@ -1,8 +1,10 @@
 """Finds license statements: exact phrases, and blocks of text that contain a template.
 
-The second part is an exact set-similarity join of text blocks (lines) with
-license templates, by containment: the share of a template's distinct words
-that a block has. Words are ordered by how often they occur in the corpus, rare
+The second part is an exact set-similarity join of text blocks with license
+templates, by containment: the share of a template's distinct words that a block
+has. A block is a line with those after it, up to ``BLOCK_LINES``, so notices may be
+wrapped. Some words may be missing, but never a template's numbers, which tell
+versions apart. Words are ordered by how often they occur in the corpus, rare
 ones first. A block that reaches the threshold has at least one word of a
 template's short prefix, which are the only words looked up; blocks with too
 few words, and matches too late in the order to still reach the threshold, are
@@ -39,11 +41,14 @@ TEMPLATES = {
     "licensed under cc by sa 4 0": "cc-by-sa",
     "this work is licensed under the gnu general public license version 3": "gpl-3",
     "this work is licensed under the gnu general public license version 2": "gpl-2",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
+    "as published by the free software foundation": "gpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl-2",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
-CONTAINMENT = 0.95
+CONTAINMENT = 0.9
+BLOCK_LINES = 5
 
 
 def phrase_pattern(phrases: list[str]) -> str:
@@ -58,7 +63,7 @@ def count(text: Column | str, pattern: str) -> Column:
 def phrase_columns() -> dict[str, Column]:
     """The places of the phrases in ``text``, counted in words from 0."""
     pattern = phrase_pattern(list(PHRASES))
-    before_first = F.substring("text", F.lit(1), F.regexp_instr("text", F.lit(pattern)) - 1)
+    before_first = F.regexp_extract("text", f"(?s)^(.*?){pattern}", 1)
     before_last = F.regexp_extract("text", f"(?s)^(.*){pattern}", 1)
     labels = [F.when(F.col("text").rlike(phrase_pattern([phrase])), label) for phrase, label in PHRASES.items()]
     return {
@@ -81,7 +86,7 @@ def corpus_order(documents: DataFrame, words: list[str]) -> list[str]:
 
 
 def template_blocks(documents: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """doc_id, label and share for every line that contains enough of a template."""
+    """doc_id, label and share for every block that contains enough of a template."""
     order = corpus_order(documents, sorted({word for text in TEMPLATES for word in text.split()}))
     rows = []
     for text, label in TEMPLATES.items():
@@ -91,14 +96,16 @@ def template_blocks(documents: DataFrame, containment: float = CONTAINMENT) -> D
     index = documents.sparkSession.createDataFrame(rows, "label string, words array<string>, least int, place int, word string")
     rare = sorted({row[4] for row in rows})
     any_rare = F.col("text").rlike(phrase_pattern(rare))
-    lines = documents.where(any_rare).select("doc_id", F.explode(F.split("text", "\n")).alias("text")).where(any_rare)
-    blocks = lines.select("doc_id", word_set(F.col("text")).alias("block"))
+    lines = documents.where(any_rare).select("doc_id", F.split("text", "\n").alias("lines"))
+    joined = F.transform("lines", lambda _, at: F.array_join(F.slice("lines", at + 1, F.lit(BLOCK_LINES)), " "))
+    blocks = lines.select("doc_id", F.explode(joined).alias("text")).where(any_rare).select("doc_id", word_set(F.col("text")).alias("block"))
     met = blocks.select("doc_id", "block", F.explode(F.array_intersect("block", F.array(*map(F.lit, rare)))).alias("word"))
     candidates = met.join(F.broadcast(index), "word").where(
         (F.size("block") >= F.col("least")) & (F.size("words") - F.col("place") >= F.col("least"))
     )
     shared = F.size(F.array_intersect("block", "words"))
-    return candidates.where(shared >= F.col("least")).select("doc_id", "label", (shared / F.size("words")).alias("share"))
+    numbers = F.filter("words", lambda word: word.rlike("^[0-9]"))
+    return candidates.where((shared >= F.col("least")) & (F.size(F.array_except(numbers, "block")) == 0)).select("doc_id", "label", (shared / F.size("words")).alias("share"))
 
 
 def scanned(documents: DataFrame) -> DataFrame:
