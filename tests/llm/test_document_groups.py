@@ -132,6 +132,40 @@ def test_later_copies_of_single_lines_are_deleted_unless_trivial(spark):
     assert found == {1: texts[1], 2: "three\nfour\n}\nfive", 3: texts[3], 4: "eight\nnine"}
 
 
+def without_later_runs(texts: dict[int, str], least_words: int) -> dict[int, str]:
+    """Compares every run of lines with every earlier place, one by one."""
+    lines = {doc: [line for line in text.split("\n") if line.strip()] for doc, text in texts.items()}
+    places = [(doc, at) for doc in sorted(lines) for at in range(len(lines[doc]))]
+    quarters = {line: max(4 * len(re.findall(r"\w+", line)), 1) for found in lines.values() for line in found}
+    gone = set()
+    for number, (doc, at) in enumerate(places):
+        for other, start in places[:number]:
+            size = 0
+            while (at + size < len(lines[doc]) and lines[doc][at + size : at + size + 1] == lines[other][start + size : start + size + 1]
+                   and (doc != other or start + size < at)):
+                size += 1
+            if sum(quarters[line] for line in lines[doc][at : at + size]) >= 4 * least_words:
+                gone.update((doc, at + k) for k in range(size))
+    return {doc: "\n".join(line for k, line in enumerate(found) if (doc, k) not in gone) for doc, found in lines.items()}
+
+
+def test_line_runs_equal_a_comparison_of_all_places(spark):
+    rng = random.Random(8)
+    pool = ["}", "  }", "go", "return x", "one two three", "all rights are reserved here", "--", "Zwei Wörter"]
+    texts = {doc: "\n".join(rng.choices(pool, k=rng.randint(0, 14))) for doc in range(60)}
+    texts |= {doc: "\n".join(f"{k % 9}" for k in range(rng.randint(5, 40))) for doc in range(60, 70)}
+    found = line_runs.without_repeated_runs(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["text"].rstrip("\n") for row in found} == without_later_runs(texts, line_runs.LEAST_WORDS)
+
+
+def test_closing_brackets_and_overlapping_copies_stay(spark):
+    texts = {
+        k: f"def {name}() {{\n  if ({name}) {{\n    use({name});\n  }}\n}}" for k, name in enumerate(("first", "second", "third"))
+    } | {5: "go\ngo\ngo\nstop", 6: "we go\nwe go\nwe go\nstop"}
+    found = line_runs.without_repeated_runs(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["text"] for row in found} == texts
+
+
 def test_repeated_passages_keep_offsets_and_the_first_copy(spark):
     rng = random.Random(5)
     passage = ". ".join(made_text(rng, 12).replace(".", "") for _ in range(4)) + "."
