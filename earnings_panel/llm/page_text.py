@@ -243,11 +243,13 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     rows = stored(
         pages.select("host", "html").mapInArrow(site_rows, "host string, page long, path string, content long").distinct(), "site-texts"
     )
-    texts = rows.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
+    texts = rows.groupBy("host", "path", "content").agg(F.count("*").alias("n")).groupBy("host", "path").agg(
+        F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("logs")
+    )
     nodes = rows.select("host", "path", "page").distinct().groupBy("host", "path").agg(F.count("*").alias("pages"))
-    information = F.log(F.col("pages") / F.col("n")) / F.log("pages")
-    importance = nodes.where(F.col("pages") >= LEAST_PAGES).join(texts, ["host", "path"]).groupBy("host", "path").agg(
-        (F.sum(F.col("n") * information) / F.sum("n")).alias("importance")
+    # The mean of log(pages / n) over all texts, as a part of the most it can be.
+    importance = nodes.where(F.col("pages") >= LEAST_PAGES).join(texts, ["host", "path"]).select(
+        "host", "path", (1 - F.col("logs") / F.col("total") / F.log("pages")).alias("importance")
     )
     return importance.where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("path").alias("unimportant"))
 
