@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from earnings_panel.llm import line_runs, repeated_units, shingle_join, suffix_index
@@ -80,6 +81,39 @@ def test_groups_of_copies_with_random_changes(spark, seed):
     assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in rows} == expected
 
 
+def test_unrelated_long_texts_are_told_apart_by_wide_signatures():
+    """Large sets fill a short signature at random; wide ones differ, but never by more than the sets do."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 6000).astype(np.uint64)
+    near = np.concatenate([base[:3900], rng.integers(0, 1 << 63, 300).astype(np.uint64)])
+    other = rng.integers(0, 1 << 63, 4000).astype(np.uint64)
+    wide = shingle_join.wide_signature
+    assert wide(base[:500]) is None
+    assert len(wide(base[:4000])) < len(wide(near))
+    assert shingle_join.wide_difference(wide(base[:4000]), wide(near)) <= 400
+    for percent in (80, 85):
+        assert (100 + percent) * shingle_join.wide_difference(wide(near), wide(other)) > (100 - percent) * 8200
+
+
+def test_long_unrelated_texts_are_not_compared(spark, monkeypatch):
+    """Twenty made-up long texts share a few phrases; only the two near copies among them are candidates."""
+    rng = random.Random(8)
+    shared = [" ".join(f"p{k}x{n}" for n in range(6)) for k in range(40)]
+    made = {doc: " ".join(x for phrase in shared for x in (phrase, *(f"w{rng.random()}" for _ in range(60)))) for doc in range(20)}
+    made[20] = made[7] + " and a few more words"
+    seen = []
+    verified = shingle_join.verified
+
+    def counted(pairs, *rest):
+        seen.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(shingle_join, "verified", counted)
+    rows = shingle_join.similar_groups(spark.createDataFrame(list(made.items()), "doc_id long, text string"), 4, 85).collect()
+    assert {row["doc_id"]: row["component_id"] for row in rows} == {doc: doc if doc < 20 else 7 for doc in made}
+    assert sum(seen) == 1
+
+
 def test_one_document_of_each_group_stays_with_all_columns(documents, texts):
     kept = shingle_join.one_document_per_group(documents)
     assert kept.columns == documents.columns
