@@ -8,9 +8,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from earnings_panel.llm import line_runs, repeated_units, shingle_join, suffix_index
 from earnings_panel.llm.components import component_labels
+from earnings_panel.llm.joins import likely_matches
 
 SCHEMA = "doc_id long, text string, node string, marked int"
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ru", "te", "Zö") for b in ("n", "ra", "st", "vel", "pi")]
@@ -114,6 +116,15 @@ def test_long_unrelated_texts_are_not_compared(spark, monkeypatch):
     assert sum(seen) == 1
 
 
+def test_rows_without_a_match_are_left_out_before_a_large_join(spark):
+    ids = spark.range(-2000, 2000).select(F.col("id").alias("doc_id"))
+    side = ids.where("doc_id % 20 = 0").select(F.col("doc_id").alias("a_doc"))
+    kept = {row["doc_id"] for row in likely_matches(ids, "doc_id", side, "a_doc", most=100).collect()}
+    assert kept >= set(range(-2000, 2000, 20))
+    assert len(kept) < 600
+    assert likely_matches(ids, "doc_id", side, "a_doc").count() == 4000
+
+
 def test_one_document_of_each_group_stays_with_all_columns(documents, texts):
     kept = shingle_join.one_document_per_group(documents)
     assert kept.columns == documents.columns
