@@ -179,6 +179,19 @@ def test_benchmark_items_of_every_length_are_found(spark):
     assert all(int(name.removeprefix("item-")) < 18 for doc, name in rows if name != f"item-{doc}")
 
 
+def test_latent_space_is_fitted_on_every_document(spark, monkeypatch):
+    documents = spark.range(600_000).selectExpr("id as doc_id", "concat('w', id % 50) as text")
+    seen, summed = [], latent_search.ta.summed_table
+
+    def counted(texts, *rest):
+        seen.append(texts.count())
+        return summed(texts, *rest)
+
+    monkeypatch.setattr(latent_search.ta, "summed_table", counted)
+    latent_search.latent_terms(documents)
+    assert seen == [600_000, 600_000]
+
+
 def test_benchmark_search_of_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words")], "item_id long, text string")
