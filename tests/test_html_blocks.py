@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from earnings_panel.operators.html_blocks import parse_estimate_page, parse_listing_page
+import pyarrow as pa
+
+from earnings_panel.operators.html_blocks import (
+    PAGES_AT_ONCE,
+    estimate_batches,
+    listing_batches,
+    parse_estimate_page,
+    parse_listing_page,
+)
 
 BOTH = frozenset({"linked-row opened", "linked-row closed"})
 OPEN = frozenset({"linked-row opened"})
@@ -72,3 +80,12 @@ def test_estimate_page_without_blocks():
     page = parse_estimate_page("<html><body>timeout</body></html>", "rel-chart-tbl", "crumb")
     assert page == {"table_text": None, "breadcrumb": None}
     assert parse_estimate_page(None, "rel-chart-tbl", "crumb") == {"table_text": None, "breadcrumb": None}
+
+
+def test_large_batches_are_parsed_a_few_pages_at_a_time():
+    rows = 3 * PAGES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(rows)), "html": [LISTING] * rows})
+    for found in (listing_batches(iter([batch]), BOTH), estimate_batches(iter([batch]), "a", "b")):
+        parts = list(found)
+        assert max(part.num_rows for part in parts) == PAGES_AT_ONCE
+        assert [x for part in parts for x in part.column("page_id").to_pylist()] == list(range(rows))
