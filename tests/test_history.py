@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from earnings_panel.operators import estimates as E
 from earnings_panel.plans import history as H
 from tests.pages import CALENDAR_SCHEMA, PAGE_SCHEMA, SCENARIO_DAY as DAY, history_scenario
 
@@ -56,3 +58,21 @@ def test_quarantine_and_unreadable_quarter(spark, build):
     odd = H.history_build(calendar, spark.createDataFrame([], PAGE_SCHEMA))
     assert [(r.ticker, r.status) for r in odd.outcomes.collect()] == [("XQ", "ERROR")]
     assert odd.requested_outcomes.count() == 0
+
+
+def test_pages_travel_as_text_and_give_the_same_cells(spark, build):
+    """A made-up table with a repeated quarter and source, a short line and one without values."""
+    text = "\n".join(["EPS FQ1 '20 FQ2 '20 FQ2 '20", "x", "Crowd 1 2 3", "High 4 - 6", "Wall St. 7", "Actual", "Crowd 8 9 10", "x"])
+    assert build.request_pages.schema["table"].dataType.names == ["table_metric", "quarters", "lines"]
+    tables = E.with_metric_table(spark.createDataFrame([(text,)], "table_text string"))
+    assert tables.where("error is null").count() == 1
+    tickers = tables.select(
+        F.lit(DAY).alias("snapshot_date"), F.lit("XA").alias("ticker"), F.lit("OK").alias("status"),
+        F.array(F.struct(F.lit(0).alias("q_shift"), F.lit(0).alias("page_rank"), H.compact_table().alias("table"))).alias("pages"),
+    )
+    columns = ["metric", "source", "fiscal_qidx", "value"]
+    expected = E.explode_cells(tables, ["table_metric"], first_only=True).select(
+        F.col("table_metric").alias("metric"), "source", "fiscal_qidx", H.parse_decimal(F.col("token")).alias("value")
+    ).collect()
+    assert len(expected) == 8
+    assert sorted(map(str, H.ticker_cells(tickers).select(*columns).collect())) == sorted(map(str, expected))
