@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -192,6 +193,33 @@ def test_latent_space_is_fitted_on_every_document(spark, monkeypatch):
     assert seen == [600_000, 600_000]
 
 
+def test_only_stretches_with_enough_of_an_item_are_compared(monkeypatch):
+    monkeypatch.setattr(latent_search, "WORDS_AT_ONCE", 50)
+    monkeypatch.setattr(latent_search, "KEY_SLOTS", 64)
+    rng = np.random.default_rng(3)
+    words = rng.integers(0, 30, 400).astype(np.uint64)
+    items = [(k, rng.integers(0, 40, size).tolist(), []) for k, size in enumerate([1, 3, 8, 20, 20])]
+    low, item = rng.integers(0, 400, 300), rng.integers(0, len(items), 300)
+    high = np.minimum(low + rng.integers(0, 60, 300), 400)
+    shared = [
+        (Counter(words[a:b].tolist()) & Counter(items[k][1])).total() / len(items[k][1])
+        for a, b, k in zip(low.tolist(), high.tolist(), item.tolist(), strict=True)
+    ]
+    expected = [share >= latent_search.ANSWER_SHARE for share in shared]
+    assert 0 < sum(expected) < 300
+    assert latent_search.coverable(words, low, high, item, items).tolist() == expected
+
+
+def test_passage_sums_equal_plain_sums():
+    rng = np.random.default_rng(4)
+    owner = np.arange(4).repeat([1, 40, 16, 5])
+    terms = rng.integers(0, 9, len(owner))
+    vectors = rng.integers(0, 99, (9, 3)).astype(np.float32)
+    first, passage = latent_search.passages(owner)
+    expected = [vectors[terms[passage == k]].sum(axis=0).tolist() for k in range(len(first))]
+    assert latent_search.passage_sums(vectors, terms, first).tolist() == expected
+
+
 def test_benchmark_search_of_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words")], "item_id long, text string")
