@@ -76,3 +76,13 @@ def test_pages_travel_as_text_and_give_the_same_cells(spark, build):
     ).collect()
     assert len(expected) == 8
     assert sorted(map(str, H.ticker_cells(tickers).select(*columns).collect())) == sorted(map(str, expected))
+
+
+def test_cells_are_matched_within_each_ticker(build):
+    """No aggregation holds single cells, whose number would fill a task's memory."""
+    cells = {(r.ticker, r.metric, r.source, r.fiscal_qidx): (r.page_rank, r.value) for r in build.cells.collect()}
+    assert len(cells) == build.cells.count()
+    assert cells["XA", "eps", "Crowd", 8063] == (0, None)  # an older page has a value
+    for table in (build.cells, build.history):
+        plan = table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+        assert not [line for line in plan.splitlines() if "Aggregate" in line and "fiscal_qidx" in line and "source" in line]
