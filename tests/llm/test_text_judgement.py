@@ -297,3 +297,10 @@ def test_exponent_meets_entropy_or_repeat_limit():
 ])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def test_lookup_leaves_few_words_and_loses_none():
+    words = latent_search.ta.mixed(np.arange(100_000, dtype=np.uint64))
+    likely = latent_search.among(words, words[::1000])
+    assert set(range(0, 100_000, 1000)) <= set(likely.tolist())
+    assert len(likely) < 200
