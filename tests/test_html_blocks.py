@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 
+from earnings_panel.operators import html_blocks
 from earnings_panel.operators.html_blocks import (
     PAGES_AT_ONCE,
     estimate_batches,
@@ -89,3 +90,19 @@ def test_large_batches_are_parsed_a_few_pages_at_a_time():
         parts = list(found)
         assert max(part.num_rows for part in parts) == PAGES_AT_ONCE
         assert [x for part in parts for x in part.column("page_id").to_pylist()] == list(range(rows))
+
+
+def test_plain_cells_of_a_row_are_read_at_once(monkeypatch):
+    ends = []
+    handle_endtag = html_blocks._EstimatePageParser.handle_endtag
+    monkeypatch.setattr(html_blocks._EstimatePageParser, "handle_endtag",
+                        lambda parser, tag: (ends.append(tag), handle_endtag(parser, tag)))
+    row = "<tr><th>EPS</th><th> FQ1  '19 </th></tr><tr><td>Wall\n St.</td>" + "<td>1.5</td>" * 40 + "<td>a &lt; b</td><td></td><td><b>2</b></td></tr>"
+    page = parse_estimate_page(f'<td>outside</td><table class="chart">{row}</table>', "chart", "crumb")
+    assert page["table_text"] == "EPS FQ1 '19\nWall St. " + "1.5 " * 40 + "a < b  2"
+    assert len(ends) < 10
+
+
+def test_cells_inside_a_breadcrumb_belong_to_both():
+    page = parse_estimate_page('<div class="crumb">A <table class="chart"><td>B</td><td>C</td></table></div>', "chart", "crumb")
+    assert page == {"table_text": "B C", "breadcrumb": "A BC"}
