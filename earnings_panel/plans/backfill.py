@@ -90,6 +90,19 @@ def backfill_day(
     parsed_pages: DataFrame | None = None,
 ) -> BackfillReport:
     """One backfill run for ``day``; ``parsed_pages`` may hold pages parsed once for all days."""
+    return _backfill_round(spark, store, input_ledger, estimate_pages, day, window_days, parsed_pages)[0]
+
+
+def _backfill_round(
+    spark: SparkSession,
+    store: BackfillStore,
+    input_ledger: DataFrame,
+    estimate_pages: DataFrame,
+    day: dt.date,
+    window_days: int,
+    parsed_pages: DataFrame | None,
+) -> tuple[BackfillReport, DataFrame]:
+    """The report of one run, and the parsed pages of its failed tickers: all that a next run for ``day`` asks for."""
     calendar = snapshots.read_snapshot(spark, store.calendar_root, CALENDAR_STORE, day).select(
         *CALENDAR_COLUMNS
     )
@@ -126,7 +139,9 @@ def backfill_day(
     spark.createDataFrame(
         [(day, report.pending, report.loaded, report.failed, dt.datetime.now())], REPORT_SCHEMA
     ).coalesce(1).write.mode("append").parquet(store.reports_path)
-    return report
+    failed = outcomes.where(F.col("status") == "ERROR").select("ticker")
+    left = build.request_pages.where(F.col("page_id").isNotNull()).join(failed, "ticker", "left_semi")
+    return report, left.select(*H.PARSED_COLUMNS).dropDuplicates(["url"])
 
 
 def stored_history(spark: SparkSession, store: BackfillStore, days: list[dt.date]) -> DataFrame:
@@ -147,10 +162,15 @@ def backfill_until_done(
     window_days: int = 3,
     parsed_pages: DataFrame | None = None,
 ) -> list[BackfillReport]:
-    """Repeat backfill runs for one day until nothing is pending or a run loads nothing."""
+    """Repeat backfill runs for one day until nothing is pending or a run loads nothing.
+
+    Pages do not change between runs, so a later run reads only those of the tickers that failed.
+    """
     reports = []
     while True:
-        report = backfill_day(spark, store, input_ledger, estimate_pages, day, window_days, parsed_pages)
+        report, parsed_pages = _backfill_round(
+            spark, store, input_ledger, estimate_pages, day, window_days, parsed_pages
+        )
         reports.append(report)
         if report.pending == 0 or report.loaded == 0:
             return reports

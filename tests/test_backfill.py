@@ -67,6 +67,21 @@ def test_until_done_stops_when_no_progress(spark, setup):
     assert [(r.pending, r.loaded) for r in reports] == [(3, 1), (2, 0)]
 
 
+def test_later_runs_read_only_pages_of_failed_tickers(spark, setup, monkeypatch):
+    _, pages, store = setup
+    given, build = [], H.history_build
+
+    def history_build(calendar, estimate_pages, **options):
+        given.append(options["parsed_pages"])
+        return build(calendar, estimate_pages, **options)
+
+    monkeypatch.setattr(H, "history_build", history_build)
+    B.backfill_until_done(spark, store, spark.createDataFrame([], LEDGER_SCHEMA), pages, DAY)
+    assert given[0] is None
+    # The pages of XB, and the one of TRUE without a table. XA was loaded in the first run.
+    assert rows(given[1].select("page_id")) == [(6,), (7,), (8,)]
+
+
 def test_restart_after_publish_before_ledger_append(spark, setup, work_dir):
     calendar, pages, store = setup
     no_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
